@@ -260,3 +260,119 @@ def report_with_new_releases(spark: SparkSession, tables: str, lake: str | None
         return publish_report(report, output or f"{base}/report", table,
                               table_path=f"{base}/table")
     return publish_report(report, output or f"{base}/report", table)
+
+
+# Reference SQL for the jobs above.
+def _record_fields() -> str:
+    from conflictlake.plans.sql import _convert
+    from conflictlake.schema import API_RECORD_SCHEMA
+    return ", ".join(f"{_convert(chr(40) + 'rec->>' + repr(f.name) + chr(41), f.dataType)} AS {f.name}"
+                     for f in API_RECORD_SCHEMA.fields)
+
+
+_OK_ATTEMPTS = (
+    "SELECT *, coalesce(status = 200 AND body IS NOT NULL AND CASE WHEN json_valid(body) THEN "
+    "json_type(body::JSON) = 'OBJECT' AND json_type(json_extract(body, '$.Result')) = 'ARRAY' "
+    "END, false) AS ok FROM api_pages")
+_CHOSEN = (f"SELECT * FROM ({_OK_ATTEMPTS}) WHERE ok QUALIFY row_number() OVER "
+           "(PARTITION BY api_version, page ORDER BY attempt, response_id) = 1")
+JSON_RECORDS_SQL = (
+    f"SELECT {_record_fields()}, api_version, page FROM (SELECT api_version, page, "
+    "unnest(from_json(json_extract(body, '$.Result'), '[\"JSON\"]')) AS rec "
+    f"FROM ({_CHOSEN}))")
+INGEST_HISTORY_SQL = f"SELECT * FROM ({JSON_RECORDS_SQL}) WHERE api_version = '24.1'"
+_TOTALS = (
+    "SELECT api_version, total_count, page_size, CASE WHEN total_count IS NOT NULL AND "
+    "page_size > 0 THEN CAST(ceil(total_count / page_size) AS BIGINT) ELSE 0 END AS n FROM "
+    "(SELECT api_version, max(CASE WHEN ok THEN TRY_CAST(json_extract_string(body, "
+    f"'$.TotalCount') AS BIGINT) END) AS total_count, max(page_size) AS page_size "
+    f"FROM ({_OK_ATTEMPTS}) GROUP BY 1)")
+_PLAN = (
+    "SELECT api_version, page, CASE WHEN page = n - 1 THEN total_count - page_size * page "
+    "ELSE page_size END AS expected FROM (SELECT *, unnest(generate_series(0, n - 1)) AS page "
+    f"FROM ({_TOTALS}) WHERE n > 0)")
+PAGED_API_SCAN_SQL = (
+    f"WITH plan AS ({_PLAN}), att AS (SELECT api_version, page, count(*) AS attempts "
+    f"FROM api_pages GROUP BY 1, 2), ch AS (SELECT api_version, page, response_id, "
+    f"CAST(json_array_length(json_extract(body, '$.Result')) AS BIGINT) AS records FROM ({_CHOSEN})), "
+    "pg AS (SELECT coalesce(plan.api_version, att.api_version) AS api_version, "
+    "coalesce(plan.page, att.page) AS page, coalesce(att.attempts, 0) AS attempts, "
+    "coalesce(plan.expected, 0) AS expected FROM plan FULL JOIN att "
+    "ON plan.api_version = att.api_version AND plan.page = att.page) "
+    "SELECT pg.api_version, pg.page, pg.attempts, ch.response_id, ch.records, pg.expected, "
+    "coalesce(ch.records = pg.expected, false) AS complete, t.total_count FROM pg "
+    "LEFT JOIN ch ON ch.api_version = pg.api_version AND ch.page = pg.page "
+    f"LEFT JOIN ({_TOTALS}) t ON t.api_version = pg.api_version")
+FETCH_ATTEMPT_SUMMARY_SQL = (
+    f"WITH a AS ({_OK_ATTEMPTS}), plan AS ({_PLAN}), "
+    "p AS (SELECT api_version, page, count(*) AS n, count(*) FILTER (WHERE ok) AS s, "
+    "count(*) FILTER (WHERE NOT ok) AS f, count(*) FILTER (WHERE NOT ok AND status = 200) AS c, "
+    "min(attempt) FILTER (WHERE NOT ok) AS ff, max(attempt) FILTER (WHERE ok) AS ls "
+    "FROM a GROUP BY 1, 2), "
+    "j AS (SELECT coalesce(p.api_version, plan.api_version) AS api_version, p.*, "
+    "plan.page IS NOT NULL AS planned FROM p FULL JOIN plan "
+    "ON p.api_version = plan.api_version AND p.page = plan.page) "
+    "SELECT api_version, CAST(sum(coalesce(n, 0)) AS BIGINT) AS attempts, "
+    "CAST(sum(coalesce(f, 0)) AS BIGINT) AS failed_attempts, "
+    "CAST(sum(coalesce(c, 0)) AS BIGINT) AS cut_off, count(*) FILTER (WHERE planned) "
+    "AS pages_planned, count(*) FILTER (WHERE planned AND coalesce(s, 0) > 0) AS pages_ok, "
+    "count(*) FILTER (WHERE planned AND coalesce(s, 0) = 0) AS pages_missing, "
+    "count(*) FILTER (WHERE ff < ls) AS retried_pages, "
+    "count(*) FILTER (WHERE coalesce(s, 0) >= 2) AS refetched_pages FROM j GROUP BY 1")
+LAND_RELEASE_PARTITIONS_SQL = "SELECT release, count(*) AS rows FROM candidate_events GROUP BY 1"
+HISTORY_VERSION_SCAN_SQL = (
+    "SELECT id, api_version, page, " + ", ".join(EVENT_COLUMNS)
+    + " FROM ged_events WHERE api_version IN ('22.1')")
+
+
+def _merge_sql() -> str:
+    cols = ", ".join(vops.MERGED_COLUMNS)
+    rest = ", ".join(f"{c} DESC NULLS LAST" for c in vops.MERGED_COLUMNS
+                     if c not in ("id", "api_version", "page"))
+    both = (f"SELECT {cols} FROM ged_events UNION ALL SELECT {cols} FROM ({JSON_RECORDS_SQL})")
+    cut = ", ".join("substr(" + c + ", 1, 10) AS " + c if c in ("date_start", "date_end") else c
+                    for c in vops.MERGED_COLUMNS)
+    return (f"SELECT {cols} FROM (SELECT {cut} FROM ({both}) WHERE id IS NOT NULL) "
+            "QUALIFY row_number() OVER (PARTITION BY id ORDER BY "
+            "TRY_CAST(split_part(api_version, '.', 1) AS BIGINT) DESC NULLS LAST, "
+            "TRY_CAST(split_part(api_version, '.', 2) AS BIGINT) DESC NULLS LAST, "
+            f"page DESC NULLS LAST, {rest}) = 1")
+
+
+MERGE_HISTORY_VERSIONS_SQL = _merge_sql()
+
+
+def _version_changes_sql() -> str:
+    from conflictlake.plans.sql import sql_fatalities
+    from conflictlake.schema import HISTORY_COLUMNS
+    cmp = "to_json({" + ", ".join(f"'{c}': {c}" for c in HISTORY_COLUMNS
+                                  if c not in ("api_version", "page")) + "})::VARCHAR"
+    side = ("SELECT id, count(*) AS n, min(cmp) AS cmp, min(f) AS f FROM "
+            f"(SELECT DISTINCT *, {cmp} AS cmp, {sql_fatalities()} AS f FROM ged_events "
+            "WHERE api_version = '{v}') GROUP BY id")
+    return (f"SELECT coalesce(o.id, n.id) AS id, CASE WHEN o.n > 1 OR n.n > 1 THEN 'ambiguous' "
+            "WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed' "
+            "WHEN o.cmp = n.cmp THEN 'same' ELSE 'changed' END AS status, "
+            "CASE WHEN o.n = 1 THEN o.f END AS old_fatalities, "
+            "CASE WHEN n.n = 1 THEN n.f END AS new_fatalities FROM "
+            f"({side.replace('{v}', '21.1')}) o FULL JOIN ({side.replace('{v}', '22.1')}) n "
+            "ON o.id = n.id")
+
+
+VERSION_CHANGES_SQL = _version_changes_sql()
+
+
+def _revision_sql() -> str:
+    from conflictlake.plans.sql import sql_fatalities
+    one = ("SELECT id, count(*) AS n, min(f) AS f, min(type_of_violence) AS t, "
+           "min(country) AS c FROM (SELECT DISTINCT *, {f} AS f FROM ({src}) "
+           "WHERE id IS NOT NULL) GROUP BY id HAVING count(*) = 1")
+    f = sql_fatalities()
+    old = one.format(f=f, src="SELECT * FROM ged_events WHERE api_version = '22.1'")
+    new = one.format(f=f, src=JSON_RECORDS_SQL)
+    return ("SELECT o.id, o.f AS old_fatalities, n.f AS new_fatalities, n.f - o.f AS delta, "
+            "o.t IS DISTINCT FROM n.t AS type_changed, o.c IS DISTINCT FROM n.c AS country_changed "
+            f"FROM ({old}) o JOIN ({new}) n ON o.id = n.id")
+
+
+API_REVISION_DIFF_SQL = _revision_sql()
