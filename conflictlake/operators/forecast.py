@@ -1,12 +1,13 @@
 """Next-year fatality forecasts per country from yearly totals.
 
-The model is a damped local trend fitted with aggregate functions only: the
-level is the mean of the last ``level_years`` years, the trend the
-least-squares slope over the last ``trend_years`` years (``regr_slope``), and
-the forecast for year T + 1 is level + damping * slope * (distance from the
-middle of the level window to T + 1), floored at 0. Years a country had no
-events count as 0 between its first year and T. Everything is one grouped
-aggregate per country over at most ``trend_years`` rows.
+Yearly fatalities are heavy-tailed: most country-years are quiet and a few
+spike. Under absolute error the best constant forecast of such a series is
+its median, and held-out years bear that out against the last value and
+recent means, so the forecast for year T + 1 is the median of the last
+``window`` years up to T, with years without events counted as 0 from the
+country's first year on. The recent mean and the last value are reported
+beside it. Everything is one grouped aggregate per country over at most
+``window`` rows.
 """
 
 from __future__ import annotations
@@ -26,22 +27,15 @@ def zero_filled(yearly: DataFrame, key: str, last_year: int) -> DataFrame:
                     .alias("fatalities")))
 
 
-def forecast_next_year(yearly: DataFrame, key: str, last_year: int, level_years: int = 3,
-                       trend_years: int = 5, damping: float = 0.5) -> DataFrame:
-    """(key, forecast_year, forecast, level, trend, last_value) from data up to ``last_year``."""
-    series = zero_filled(yearly, key, last_year).filter(
-        F.col("year") > last_year - max(level_years, trend_years))
-    in_level = F.col("year") > last_year - level_years
+def forecast_next_year(yearly: DataFrame, key: str, last_year: int,
+                       window: int = 5) -> DataFrame:
+    """(key, forecast_year, forecast, recent_mean, last_value) from data up to ``last_year``."""
+    series = zero_filled(yearly, key, last_year).filter(F.col("year") > last_year - window)
     y = F.col("fatalities").cast("double")
-    agg = series.groupBy(key).agg(
-        F.avg(F.when(in_level, y)).alias("level"),
-        F.coalesce(F.regr_slope(y, F.col("year").cast("double")), F.lit(0.0)).alias("trend"),
+    return series.groupBy(key).agg(
+        F.lit(last_year + 1).cast("bigint").alias("forecast_year"),
+        F.median(y).alias("forecast"), F.avg(y).alias("recent_mean"),
         F.max(F.when(F.col("year") == last_year, F.col("fatalities"))).alias("last_value"))
-    distance = 1 + (level_years - 1) / 2.0
-    point = F.col("level") + F.lit(damping * distance) * F.col("trend")
-    return agg.select(key, F.lit(last_year + 1).cast("bigint").alias("forecast_year"),
-                      F.greatest(F.lit(0.0), point).alias("forecast"), "level", "trend",
-                      "last_value")
 
 
 def backtest(yearly: DataFrame, key: str, target_year: int, **params) -> DataFrame:
