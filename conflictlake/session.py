@@ -33,8 +33,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def build_session(app_name: str = "conflictlake") -> SparkSession:
-    """The session for ``spark-submit`` jobs: adaptive execution and skew handling on."""
+    """The session for ``spark-submit`` jobs: adaptive execution and skew handling
+    on, and partition values read as text ('22.10' stays '22.10')."""
     return (SparkSession.builder.appName(app_name)
+            .config("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
             .config("spark.sql.adaptive.enabled", "true")
             .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
             .config("spark.sql.adaptive.skewJoin.enabled", "true")
