@@ -68,20 +68,26 @@ _DUCK_TYPES = {T.LongType: "BIGINT", T.DoubleType: "DOUBLE", T.BooleanType: "BOO
                T.StringType: "VARCHAR"}
 
 
+def conformed_parts(candidate_columns: dict[str, str]) -> list[tuple[str, str, bool]]:
+    """(history name, SELECT item, whether the candidates lack it) per history column."""
+    parts = []
+    for name, dtype in HISTORY_FIELDS:
+        src = candidate_columns.get(name)
+        if src is None:
+            parts.append((name, f"CAST(NULL AS {_DUCK_TYPES[type(dtype)]}) AS {name}", True))
+        else:
+            parts.append((name, f"{_convert(chr(34) + src + chr(34), dtype)} AS {name}", False))
+    return parts
+
+
 def sql_conformed(candidate_columns: dict[str, str], table: str = "candidate_events") -> str:
     """SELECT of ``table`` forced into the history schema.
 
     ``candidate_columns`` maps lower-cased names to their spelling in the
     candidate table (all text); history columns without a match are NULL.
     """
-    parts = []
-    for name, dtype in HISTORY_FIELDS:
-        src = candidate_columns.get(name)
-        if src is None:
-            parts.append(f"CAST(NULL AS {_DUCK_TYPES[type(dtype)]}) AS {name}")
-        else:
-            parts.append(f"{_convert(chr(34) + src + chr(34), dtype)} AS {name}")
-    return f"SELECT {', '.join(parts)} FROM {table}"
+    items = ", ".join(item for _, item, _ in conformed_parts(candidate_columns))
+    return f"SELECT {items} FROM {table}"
 
 
 # Spelling of the candidate columns in the landed candidate table.
