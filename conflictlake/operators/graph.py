@@ -1,17 +1,20 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts labelled with
-its own id; each round a node takes the smallest label among itself and its
-neighbours, then jumps to the label of its label. Labels only decrease and
-are always ids of the same component, so at the fixed point every node holds
-the smallest id of its component. Pointer jumping halves chain lengths each
-round, so long paths settle in about log2(diameter) rounds rather than one
-round per hop.
+Label propagation with hooking and shortcutting, in the manner of the
+Shiloach-Vishkin algorithm: every node starts labelled with its own id. Each
+round, for every edge (u, v), both u and the node u's label points at (its
+root) take the smaller of their label and v's label; then every node jumps
+to the label of its label. Hooking roots merges whole label trees at once and
+jumping halves chains, so the rounds grow with the logarithm of the
+component size rather than with its diameter. Labels only decrease and are
+always ids of the same component, so at the fixed point every node holds the
+smallest id of its component.
 
-Each round is two joins on the node id and one aggregate; the labels are
-checkpointed to the shared checkpoint folder every round, which keeps the
-plan and lineage short and lets a lost executor's work be recomputed from
-the last round only. Node ids may be any orderable type, structs included.
+Each round is a handful of joins and aggregates on node ids, with no union;
+the labels are checkpointed to the shared checkpoint folder every round,
+which keeps the plan and lineage short and lets a lost executor's work be
+recomputed from the last round only. Node ids may be any orderable type,
+structs included.
 """
 
 from __future__ import annotations
@@ -28,6 +31,13 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
+def _jump(labels: DataFrame) -> DataFrame:
+    """Each node takes the smaller of its label and its label's label."""
+    x, y = labels.alias("x"), labels.alias("y")
+    return x.join(y, F.col("x.label") == F.col("y.id")).select(
+        F.col("x.id").alias("id"), F.least(F.col("x.label"), F.col("y.label")).alias("label"))
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(id, component) for every node: the smallest id reachable from it.
 
@@ -41,15 +51,14 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         ids = ids.unionByName(nodes.select("id").filter(F.col("id").isNotNull()))
     labels = ids.distinct().select("id", F.col("id").alias("label")).checkpoint()
     while True:
-        nearest = (e.join(labels, e["a"] == labels["id"])
-                   .groupBy(e["b"].alias("id")).agg(F.min("label").alias("near")))
-        spread = (labels.join(nearest, "id", "left")
-                  .select("id", F.least("label", "near").alias("label")))
-        x, y = spread.alias("x"), spread.alias("y")
-        jumped = (x.join(y, F.col("x.label") == F.col("y.id"))
-                  .select(F.col("x.id").alias("id"),
-                          F.least(F.col("x.label"), F.col("y.label")).alias("label"))
-                  .checkpoint())
+        lu = labels.select(F.col("id").alias("a"), F.col("label").alias("la"))
+        lv = labels.select(F.col("id").alias("b"), F.col("label").alias("lb"))
+        linked = e.join(lu, "a").join(lv, "b")
+        near = linked.groupBy(F.col("a").alias("id")).agg(F.min("lb").alias("near"))
+        hook = linked.groupBy(F.col("la").alias("id")).agg(F.min("lb").alias("hook"))
+        spread = (labels.join(near, "id", "left").join(hook, "id", "left")
+                  .select("id", F.least("label", "near", "hook").alias("label")))
+        jumped = _jump(spread).checkpoint()
         changed = (jumped.alias("n").join(labels.alias("o"), "id")
                    .filter(F.col("n.label") != F.col("o.label")))
         done = changed.isEmpty()

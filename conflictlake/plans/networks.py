@@ -25,9 +25,14 @@ def actor_network_components(spark: SparkSession, tables: str) -> DataFrame:
     """
     ev = history_events(read_table(spark, tables, "ged_events"),
                         ["type_of_violence", "side_a_new_id", "side_b_new_id"])
-    nodes = (ev.select(F.col("side_a_new_id").alias("id"))
-             .unionByName(ev.select(F.col("side_b_new_id").alias("id"))))
-    edges = (ev.filter(F.col("type_of_violence").isin(1, 2))
+    # One row per distinct (fights, side A, side B): small, and computed once
+    # for both the nodes and the edges.
+    fights = F.coalesce(F.col("type_of_violence").isin(1, 2), F.lit(False))
+    pairs = ev.select(fights.alias("fights"), "side_a_new_id", "side_b_new_id").distinct()
+    pairs = pairs.checkpoint()
+    nodes = (pairs.select(F.col("side_a_new_id").alias("id"))
+             .unionByName(pairs.select(F.col("side_b_new_id").alias("id"))))
+    edges = (pairs.filter("fights")
              .select(F.col("side_a_new_id").alias("src"), F.col("side_b_new_id").alias("dst")))
     comps = connected_components(edges, nodes)
     return with_component_size(comps).select(F.col("id").alias("actor_id"), "component",

@@ -32,13 +32,23 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/conflictlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Shuffle partitions before adaptive coalescing, when the cluster sets none:
+# enough that a shuffle of tens of terabytes stays near a gigabyte per task;
+# adaptive execution then merges them down to the advisory size at run time.
+INITIAL_SHUFFLE_PARTITIONS = 8192
+
+
 def build_session(app_name: str = "conflictlake") -> SparkSession:
     """The session for ``spark-submit`` jobs: adaptive execution and skew handling
     on, and partition values read as text ('22.10' stays '22.10')."""
-    return (SparkSession.builder.appName(app_name)
-            .config("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-            .config("spark.sql.adaptive.enabled", "true")
-            .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-            .config("spark.sql.adaptive.skewJoin.enabled", "true")
-            .config("spark.sql.session.timeZone", "UTC")
-            .getOrCreate())
+    spark = (SparkSession.builder.appName(app_name)
+             .config("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+             .config("spark.sql.adaptive.enabled", "true")
+             .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+             .config("spark.sql.adaptive.skewJoin.enabled", "true")
+             .config("spark.sql.session.timeZone", "UTC")
+             .getOrCreate())
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if not spark.conf.get(key, None) and not spark.sparkContext.master.startswith("local"):
+        spark.conf.set(key, str(INITIAL_SHUFFLE_PARTITIONS))
+    return spark
