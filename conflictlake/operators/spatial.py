@@ -52,20 +52,36 @@ def cluster_events(events: DataFrame, cell_degrees: float = 0.5, window_days: in
                    min_events: int = 3) -> DataFrame:
     """Events in dense cells with their ``cluster`` key (the smallest cell of the cluster)."""
     binned = assign_cells(events, cell_degrees, window_days)
-    cells = binned.groupBy("cell").agg(F.count(F.lit(1)).alias("events"))
+    cells = binned.groupBy("cell").agg(F.count(F.lit(1)).alias("events")).checkpoint()
     clusters = cluster_cells(cells, min_events)
     return binned.join(clusters, "cell")
 
 
-def cluster_summary(clustered: DataFrame) -> DataFrame:
-    """One row per cluster: extent in space and time, cells, events and fatalities."""
-    key = F.format_string("%d:%d:%d", F.col("cluster.lat_i"), F.col("cluster.lon_i"),
-                          F.col("cluster.t_i"))
-    return (clustered.withColumn("fatalities", fatalities())
-            .groupBy(key.alias("cluster_id"))
-            .agg(F.count_distinct("cell").alias("cells"), F.count(F.lit(1)).alias("events"),
-                 F.sum("fatalities").alias("fatalities"),
+def cell_summary(binned: DataFrame) -> DataFrame:
+    """Per occupied cell: events, fatalities and extent in space and time."""
+    return (binned.withColumn("fatalities", fatalities()).groupBy("cell")
+            .agg(F.count(F.lit(1)).alias("events"), F.sum("fatalities").alias("fatalities"),
                  F.min("date_start").alias("first_day"), F.max("date_start").alias("last_day"),
                  F.min("latitude").alias("min_latitude"), F.max("latitude").alias("max_latitude"),
                  F.min("longitude").alias("min_longitude"),
                  F.max("longitude").alias("max_longitude")))
+
+
+def hotspots(events: DataFrame, cell_degrees: float = 0.5, window_days: int = 30,
+             min_events: int = 3) -> DataFrame:
+    """One row per cluster: extent in space and time, cells, events and fatalities.
+
+    Events are read once: they are summarised per cell, the cell table (one
+    row per occupied cell) is checkpointed, and clusters roll up cell summaries.
+    """
+    cells = cell_summary(assign_cells(events, cell_degrees, window_days)).checkpoint()
+    clusters = cluster_cells(cells.select("cell", "events"), min_events)
+    key = F.format_string("%d:%d:%d", F.col("cluster.lat_i"), F.col("cluster.lon_i"),
+                          F.col("cluster.t_i"))
+    return (cells.join(clusters, "cell").groupBy(key.alias("cluster_id"))
+            .agg(F.count(F.lit(1)).alias("cells"), F.sum("events").alias("events"),
+                 F.sum("fatalities").alias("fatalities"), F.min("first_day").alias("first_day"),
+                 F.max("last_day").alias("last_day"), F.min("min_latitude").alias("min_latitude"),
+                 F.max("max_latitude").alias("max_latitude"),
+                 F.min("min_longitude").alias("min_longitude"),
+                 F.max("max_longitude").alias("max_longitude")))

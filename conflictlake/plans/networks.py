@@ -45,8 +45,7 @@ def spatial_event_clusters(spark: SparkSession, tables: str, cell_degrees: float
     ev = history_events(read_table(spark, tables, "ged_events"),
                         ["id", "latitude", "longitude", "date_start", "deaths_a", "deaths_b",
                          "deaths_civilians", "deaths_unknown"])
-    return spatial.cluster_summary(
-        spatial.cluster_events(ev, cell_degrees, window_days, min_events))
+    return spatial.hotspots(ev, cell_degrees, window_days, min_events)
 
 
 def release_order():
