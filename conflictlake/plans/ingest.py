@@ -60,8 +60,8 @@ def land_history(pages: DataFrame, lake: str, version: str = DEFAULT_RELEASE,
         if api.version_totals(parsed).filter(F.col("total_count").isNotNull()).isEmpty():
             raise ValueError(f"API release {version} has no successful response")
         _raise_incomplete(parsed, version, skip)
-        todo = parsed if skip is None else parsed.join(skip.select("page"), "page", "left_anti")
-        records = api.records_of(api.chosen_responses(todo))
+        pending = parsed if skip is None else parsed.join(skip.select("page"), "page", "left_anti")
+        records = api.records_of(api.chosen_responses(pending))
         land_partitions(records, lake, ["api_version", "page"])
     finally:
         parsed.unpersist()

@@ -1,7 +1,7 @@
 """Column names and types shared by every job.
 
 The landed history owns the schema: its names, types and order are the
-contract that candidate releases, API records and CSV files are forced into.
+target that candidate releases, API records and CSV files are forced into.
 """
 
 from __future__ import annotations
