@@ -7,7 +7,7 @@ conflicts are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,10 +38,12 @@ def merge_versions(history: DataFrame, newer: DataFrame) -> DataFrame:
     both = (both.filter(F.col("id").isNotNull())
             .withColumn("date_start", F.substring("date_start", 1, 10))
             .withColumn("date_end", F.substring("date_end", 1, 10)))
-    rest = [F.col(c).desc_nulls_last() for c in MERGED_COLUMNS if c not in ("id", "api_version", "page")]
-    w = Window.partitionBy("id").orderBy(version_order().desc_nulls_last(),
-                                         F.col("page").desc_nulls_last(), *rest)
-    return both.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
+    # The largest struct led by (version, page, remaining values) is the row
+    # kept; as an aggregate it collapses an id's copies before the shuffle.
+    rest = [c for c in MERGED_COLUMNS if c not in ("id", "api_version", "page")]
+    latest = F.max(F.struct(version_order().alias("_v"), "page", *rest, "api_version"))
+    return (both.groupBy("id").agg(latest.alias("m"))
+            .select("id", *[F.col(f"m.{c}").alias(c) for c in MERGED_COLUMNS if c != "id"]))
 
 
 def _per_id(rows: DataFrame, compare: list[str]) -> DataFrame:

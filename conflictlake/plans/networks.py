@@ -64,7 +64,7 @@ def country_year_fatalities(spark: SparkSession, tables: str) -> DataFrame:
     cols = ["country", "year", "deaths_a", "deaths_b", "deaths_civilians", "deaths_unknown"]
     hist = history_events(ged, ["id"] + cols).drop("id")
     cand = read_table(spark, tables, "candidate_events")
-    latest = latest_per_key(cand, "id", [release_order().desc()])
+    latest = latest_per_key(cand, "id", [release_order()])
     conformed = conform(latest, ged.schema).select(*cols)
     events = hist.unionByName(conformed)
     return (events.filter(F.col("country").isNotNull() & F.col("year").isNotNull())
