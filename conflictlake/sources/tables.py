@@ -26,6 +26,18 @@ def read_parquet(spark: SparkSession, paths: str | Sequence[str],
     return reader.parquet(*paths)
 
 
+def read_each(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """One frame per path, each with the schema of its own files.
+
+    Folders written at different times may disagree on a column's type (a
+    count landed as BIGINT in one release and DOUBLE in another), which no
+    single Parquet read can merge. Read apart, each can be conformed to the
+    target schema and the results unioned (see
+    :func:`conflictlake.operators.conform.union_conformed`).
+    """
+    return [spark.read.parquet(p) for p in paths]
+
+
 def read_lake(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned lake with an explicit schema.
 

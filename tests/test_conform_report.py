@@ -126,3 +126,17 @@ def test_conform_target_types_beyond_text(spark):
     rows = conform(df, target).collect()
     assert rows[0]["n"] == 7 and str(rows[0]["d"]) == "2021-02-03"
     assert rows[1]["n"] is None and rows[1]["d"] is None and rows[1]["x"] is None
+
+
+def test_release_folders_with_different_types_combine(spark, scratch):
+    from conflictlake.sources.tables import read_each
+    from conflictlake.operators.conform import union_conformed
+    hist, _ = _hand_worked(spark)
+    spark.createDataFrame([("Aland", 2021, 3)], "Country string, YEAR long, deaths_a long") \
+        .write.parquet(f"{scratch}/23_1")
+    spark.createDataFrame([("Aland", 2021.0, 2.7)], "Country string, YEAR double, deaths_a double") \
+        .write.parquet(f"{scratch}/23_2")
+    parts = read_each(spark, [f"{scratch}/23_1", f"{scratch}/23_2"])
+    events = union_conformed(hist, *parts)
+    rows = events.filter("id IS NULL").select("country", "year", "deaths_a").collect()
+    assert sorted(tuple(r) for r in rows) == [("Aland", 2021, 2), ("Aland", 2021, 3)]
