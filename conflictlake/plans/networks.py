@@ -80,6 +80,12 @@ def fatality_forecast(spark: SparkSession, tables: str, last_year: int | None =
     return fc.forecast_next_year(yearly, "country", int(last_year))
 
 
+def fatality_forecast_backtest(spark: SparkSession, tables: str, window: int = 5) -> DataFrame:
+    """Per year, the held-out error of the forecast against the last value and
+    the recent mean, over every country with earlier years."""
+    return fc.rolling_backtest(country_year_fatalities(spark, tables), "country", window)
+
+
 def _components_sql() -> str:
     h = f"({HISTORY_EVENTS})"
     return (

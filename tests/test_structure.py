@@ -135,6 +135,17 @@ def test_forecast_beats_baselines_on_held_out_years(spark):
     assert mae["model"] < mae["last"] and mae["model"] < mae["mean"]
 
 
+def test_rolling_backtest_equals_one_backtest_per_year(spark, sf0001):
+    yearly = networks.country_year_fatalities(spark, sf0001).persist()
+    rolled = {r["year"]: r for r in fc.rolling_backtest(yearly, "country").collect()}
+    for year in (2005, 2013, 2021):
+        one = fc.backtest(yearly, "country", year).collect()
+        errors = [abs(r["forecast"] - r["actual"]) for r in one]
+        assert rolled[year]["scored"] == len(one)
+        assert abs(rolled[year]["mae_forecast"] - float(np.mean(errors))) < 1e-9
+    yearly.unpersist()
+
+
 def test_report_plan_prunes_columns_and_stays_in_the_jvm(spark, sf0001):
     plan = report.report_frame(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEvalPython" not in plan
