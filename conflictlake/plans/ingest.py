@@ -23,15 +23,13 @@ from conflictlake.schema import EVENT_COLUMNS, LANDED_API_SCHEMA, RELEASE_RECORD
 from conflictlake.session import work_dir
 from conflictlake.sinks.lake import land_partitions, publish_report
 from conflictlake.sources import api_pages as api
+from conflictlake.sources.release_fetch import FULL_YEAR_FILE
 from conflictlake.sources.release_files import (
     count_mismatches, parse_release_files, release_manifest as manifest_of,
 )
 from conflictlake.sources.tables import filter_versions, read_lake, read_table
 
 DEFAULT_RELEASE = "24.1"
-# File name of a monthly and of a full-year candidate release.
-MONTHLY_FILE = "GEDEvent_v{year}_0_{month}.csv"
-FULL_YEAR_FILE = "GEDEvent_v{year}_01_{year}_12.csv"
 
 
 def _raise_incomplete(parsed: DataFrame, version: str, skip: DataFrame | None = None) -> None:
