@@ -20,20 +20,18 @@ def actor_network_components(spark: SparkSession, tables: str) -> DataFrame:
     """Actors grouped into networks of opponents: connected components of the
     graph whose edges are state-based and non-state events between two actors.
 
-    Every actor id that appears on either side of a history event is a node;
-    one-sided events add no edge, so an actor seen only there is alone.
+    The nodes are the actors of those edges; one-sided events and events
+    missing a side add neither edges nor nodes.
     """
     ev = history_events(read_table(spark, tables, "ged_events"),
                         ["type_of_violence", "side_a_new_id", "side_b_new_id"])
-    # One row per distinct (fights, side A, side B): small, and computed once
-    # for both the nodes and the edges.
-    fights = F.coalesce(F.col("type_of_violence").isin(1, 2), F.lit(False))
-    pairs = ev.select(fights.alias("fights"), "side_a_new_id", "side_b_new_id").distinct()
-    pairs = pairs.checkpoint()
-    nodes = (pairs.select(F.col("side_a_new_id").alias("id"))
-             .unionByName(pairs.select(F.col("side_b_new_id").alias("id"))))
-    edges = (pairs.filter("fights")
-             .select(F.col("side_a_new_id").alias("src"), F.col("side_b_new_id").alias("dst")))
+    # One row per distinct pair of opponents: small, and computed once.
+    edges = (ev.filter(F.col("type_of_violence").isin(1, 2)
+                       & F.col("side_a_new_id").isNotNull() & F.col("side_b_new_id").isNotNull())
+             .select(F.col("side_a_new_id").alias("src"), F.col("side_b_new_id").alias("dst"))
+             .distinct().checkpoint())
+    nodes = (edges.select(F.col("src").alias("id"))
+             .unionByName(edges.select(F.col("dst").alias("id"))))
     comps = connected_components(edges, nodes)
     return with_component_size(comps).select(F.col("id").alias("actor_id"), "component",
                                              "component_size")
@@ -90,12 +88,11 @@ def _components_sql() -> str:
     h = f"({HISTORY_EVENTS})"
     return (
         f"WITH RECURSIVE h AS (SELECT * FROM {h}), "
-        "nodes AS (SELECT side_a_new_id AS n FROM h WHERE side_a_new_id IS NOT NULL UNION "
-        "SELECT side_b_new_id FROM h WHERE side_b_new_id IS NOT NULL), "
         "e AS (SELECT side_a_new_id AS a, side_b_new_id AS b FROM h WHERE type_of_violence IN "
         "(1, 2) AND side_a_new_id IS NOT NULL AND side_b_new_id IS NOT NULL UNION "
         "SELECT side_b_new_id, side_a_new_id FROM h WHERE type_of_violence IN (1, 2) AND "
         "side_a_new_id IS NOT NULL AND side_b_new_id IS NOT NULL), "
+        "nodes AS (SELECT a AS n FROM e UNION SELECT b FROM e), "
         "reach(n, r) AS (SELECT n, n FROM nodes UNION SELECT reach.n, e.b FROM reach "
         "JOIN e ON reach.r = e.a), "
         "c AS (SELECT n, min(r) AS component FROM reach GROUP BY n) "
