@@ -262,9 +262,9 @@ def report_with_new_releases(spark: SparkSession, tables: str, lake: str | None
 
 # Reference SQL for the jobs above.
 def _record_fields() -> str:
-    from conflictlake.plans.sql import _convert
+    from conflictlake.plans.sql import sql_convert
     from conflictlake.schema import API_RECORD_SCHEMA
-    return ", ".join(f"{_convert(chr(40) + 'rec->>' + repr(f.name) + chr(41), f.dataType)} AS {f.name}"
+    return ", ".join(f"{sql_convert(chr(40) + 'rec->>' + repr(f.name) + chr(41), f.dataType)} AS {f.name}"
                      for f in API_RECORD_SCHEMA.fields)
 
 

@@ -13,27 +13,28 @@ from conflictlake.schema import DEATHS, HISTORY_FIELDS, VIOLENCE_LABELS
 from pyspark.sql import types as T
 
 
-def _lit(text: str) -> str:
+def sql_literal(text: str) -> str:
+    """``text`` as a quoted SQL string literal."""
     return "'" + text.replace("'", "''") + "'"
 
 
 def sql_bigint(expr: str) -> str:
     """Lenient text-to-BIGINT: the integer part of sign, digits and optional fraction."""
-    return (f"CASE WHEN regexp_matches({expr}, {_lit(INTEGER_TEXT)}) THEN "
-            f"TRY_CAST(regexp_extract({expr}, {_lit(INTEGER_TEXT)}, 1) AS BIGINT) END")
+    return (f"CASE WHEN regexp_matches({expr}, {sql_literal(INTEGER_TEXT)}) THEN "
+            f"TRY_CAST(regexp_extract({expr}, {sql_literal(INTEGER_TEXT)}, 1) AS BIGINT) END")
 
 
 def sql_double(expr: str) -> str:
     """Lenient text-to-DOUBLE for decimal or exponent notation."""
-    return (f"CASE WHEN regexp_matches({expr}, {_lit(DECIMAL_TEXT)}) THEN "
-            f"TRY_CAST(regexp_extract({expr}, {_lit(DECIMAL_TEXT)}, 1) AS DOUBLE) END")
+    return (f"CASE WHEN regexp_matches({expr}, {sql_literal(DECIMAL_TEXT)}) THEN "
+            f"TRY_CAST(regexp_extract({expr}, {sql_literal(DECIMAL_TEXT)}, 1) AS DOUBLE) END")
 
 
 def sql_boolean(expr: str) -> str:
     """Lenient text-to-BOOLEAN over the accepted true and false words."""
     word = f"lower(regexp_replace({expr}, '^\\s+|\\s+$', '', 'g'))"
-    trues = ", ".join(_lit(w) for w in TRUE_WORDS)
-    falses = ", ".join(_lit(w) for w in FALSE_WORDS)
+    trues = ", ".join(sql_literal(w) for w in TRUE_WORDS)
+    falses = ", ".join(sql_literal(w) for w in FALSE_WORDS)
     return f"CASE WHEN {word} IN ({trues}) THEN true WHEN {word} IN ({falses}) THEN false END"
 
 
@@ -44,7 +45,7 @@ def sql_fatalities(prefix: str = "") -> str:
 
 def sql_violence(expr: str = "type_of_violence") -> str:
     """The violence code as text with 1, 2, 3 named."""
-    whens = " ".join(f"WHEN {_lit(k)} THEN {_lit(v)}" for k, v in VIOLENCE_LABELS.items())
+    whens = " ".join(f"WHEN {sql_literal(k)} THEN {sql_literal(v)}" for k, v in VIOLENCE_LABELS.items())
     return f"CASE CAST({expr} AS VARCHAR) {whens} ELSE CAST({expr} AS VARCHAR) END"
 
 
@@ -54,7 +55,8 @@ def sql_iso_date(expr: str) -> str:
             f"THEN TRY_CAST({expr} AS DATE) END")
 
 
-def _convert(expr: str, dtype: T.DataType) -> str:
+def sql_convert(expr: str, dtype: T.DataType) -> str:
+    """Lenient conversion of text ``expr`` to ``dtype`` (text stays as it is)."""
     if isinstance(dtype, T.LongType):
         return sql_bigint(expr)
     if isinstance(dtype, T.DoubleType):
@@ -76,7 +78,7 @@ def conformed_parts(candidate_columns: dict[str, str]) -> list[tuple[str, str, b
         if src is None:
             parts.append((name, f"CAST(NULL AS {_DUCK_TYPES[type(dtype)]}) AS {name}", True))
         else:
-            parts.append((name, f"{_convert(chr(34) + src + chr(34), dtype)} AS {name}", False))
+            parts.append((name, f"{sql_convert(chr(34) + src + chr(34), dtype)} AS {name}", False))
     return parts
 
 
