@@ -96,3 +96,19 @@ def test_rerun_replaces_only_its_releases(spark, scratch):
     counts = {r["release"]: r["n"] for r in read_release_lake(spark, lake).groupBy("release")
               .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert counts == {"24_7": 1, "24_8": 2, "24_full": 2}
+
+
+def test_empty_header_only_short_and_long_records(spark):
+    bodies = [
+        ("24_1", "empty.csv", 0, ""),
+        ("24_1", "header.csv", 0, "id,year\r\n"),
+        ("24_2", "ragged.csv", 3, "id,year,country\n1,2024\n\n2,2024,Aland,extra\n3,,\n"),
+    ]
+    rows = sorted(tuple(r[c] for c in ("id", "year", "country", "release"))
+                  for r in parse_release_files(_files(spark, bodies)).collect())
+    assert rows == [("1", "2024", None, "24_2"), ("2", "2024", "Aland", "24_2"),
+                    ("3", None, None, "24_2")]
+    manifest = {r["file_path"]: r for r in release_manifest(_files(spark, bodies)).collect()}
+    assert manifest["f0.csv"]["parsed_rows"] == 0 and manifest["f0.csv"]["header"] is None
+    assert manifest["f1.csv"]["parsed_rows"] == 0 and manifest["f1.csv"]["counts_match"]
+    assert manifest["f2.csv"]["parsed_rows"] == 3 and "review_status" in manifest["f2.csv"]["missing"]
