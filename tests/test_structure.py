@@ -153,3 +153,11 @@ def test_report_plan_prunes_columns_and_stays_in_the_jvm(spark, sf0001):
     assert len(scans) == 2 and all(len(cols.split(",")) == 8 for cols in scans)
     assert len(read_table(spark, sf0001, "ged_events").columns) > 40
     assert plan.count("partial_sum") == 4
+
+
+def test_history_jobs_push_the_version_filter_to_the_scan(spark, sf0001):
+    for job in (history.events_per_year_by_type, history.monthly_event_counts,
+                history.conflicts_active_per_country_year):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "EqualTo(api_version,22.1)" in plan
+        assert "Python" not in plan
