@@ -42,3 +42,13 @@ def test_missing_page_is_retried_then_fails_by_name(spark, scratch):
     assert sorted(r["attempt"] for r in pages.collect() if r["page"] == 1) == [1, 2, 3]
     with pytest.raises(ValueError, match="page 1: no response"):
         land_history(pages, f"{scratch}/lake", "9.1")
+
+
+def test_fetch_history_command_stores_then_lands(spark, scratch):
+    from conflictlake.cli import main
+    _write(f"{scratch}/api", 25, 10)
+    main(["fetch-history", "--url", "file://" + scratch + "/api/v-{page_size}-{page}.json",
+          "--api_version", "9.1", "--page_size", "10", "--raw", f"{scratch}/raw",
+          "--lake", f"{scratch}/lake"])
+    assert spark.read.parquet(f"{scratch}/raw").count() == 3
+    assert read_history_lake(spark, f"{scratch}/lake").count() == 25
