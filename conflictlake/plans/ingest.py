@@ -101,7 +101,7 @@ def resume_history(pages: DataFrame, lake: str, version: str = DEFAULT_RELEASE)
     plan = api.page_plan(mine)
     done = landed_pages(spark, lake, version, plan).persist()
     try:
-        if plan.join(done, "page", "left_anti").isEmpty():
+        if not plan.isEmpty() and plan.join(done, "page", "left_anti").isEmpty():
             return
         land_history(mine, lake, version, skip=done)
     finally:

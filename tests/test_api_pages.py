@@ -121,3 +121,10 @@ def test_resume_from_any_subset_equals_one_full_run(spark, scratch, landed):
     assert mine.count() == 25
     assert mine.exceptAll(full).count() == 0 and full.exceptAll(mine).count() == 0
     assert got.filter("api_version = '23.1'").count() == 10
+
+
+def test_resume_without_any_response_fails(spark, scratch):
+    rows = [("24.1", 0, 10, 1, T0, 503, "u", "<html>Service Unavailable</html>")]
+    pages = spark.createDataFrame([(1,) + r for r in rows], API_PAGE_SCHEMA)
+    with pytest.raises(ValueError, match="no successful response"):
+        resume_history(pages, f"{scratch}/lake", "24.1")
