@@ -60,7 +60,9 @@ def land_history(pages: DataFrame, lake: str, version: str = DEFAULT_RELEASE,
         _raise_incomplete(parsed, version, skip)
         pending = parsed if skip is None else parsed.join(skip.select("page"), "page", "left_anti")
         records = api.records_of(api.chosen_responses(pending))
-        land_partitions(records, lake, ["api_version", "page"])
+        # Each page's records come from one response, so they already sit in
+        # one task: one file per page without a further shuffle.
+        land_partitions(records, lake, ["api_version", "page"], rebalance=False)
     finally:
         parsed.unpersist()
 
