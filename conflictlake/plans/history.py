@@ -365,7 +365,7 @@ _H = f"({HISTORY_EVENTS})"
 _F = sql_fatalities()
 
 
-def _S(c: str) -> str:
+def _sum0_sql(c: str) -> str:
     return f"CAST(sum(coalesce({c}, 0)) AS BIGINT)"
 
 
@@ -377,7 +377,7 @@ CONFLICTS_ACTIVE_PER_COUNTRY_YEAR_SQL = (
     "WHERE country IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2")
 DYAD_FATALITIES_SQL = (
     f"SELECT dyad_new_id, min(dyad_name) AS dyad_name, count(*) AS events, "
-    f"{_S('deaths_a')} AS deaths_a, {_S('deaths_b')} AS deaths_b, "
+    f"{_sum0_sql('deaths_a')} AS deaths_a, {_sum0_sql('deaths_b')} AS deaths_b, "
     f"CAST(sum({_F}) AS BIGINT) AS fatalities, min(year) AS first_year, max(year) AS last_year "
     f"FROM {_H} WHERE dyad_new_id IS NOT NULL GROUP BY 1")
 ACTOR_INVOLVEMENT_SQL = (
@@ -394,7 +394,7 @@ ACTOR_INVOLVEMENT_SQL = (
     "CAST(sum(f) AS BIGINT) AS fatalities FROM inv GROUP BY 1")
 ONE_SIDED_VIOLENCE_BY_ACTOR_SQL = (
     f"SELECT side_a_new_id, min(side_a) AS side_a, count(*) AS events, "
-    f"{_S('deaths_civilians')} AS civilians, count(DISTINCT country) AS countries FROM {_H} "
+    f"{_sum0_sql('deaths_civilians')} AS civilians, count(DISTINCT country) AS countries FROM {_H} "
     "WHERE type_of_violence = 3 AND side_a_new_id IS NOT NULL GROUP BY 1")
 TOP_DEADLIEST_EVENTS_SQL = (
     f"SELECT * FROM (SELECT row_number() OVER (ORDER BY f DESC, id, page, "
@@ -410,7 +410,7 @@ DEADLIEST_DAY_PER_COUNTRY_SQL = (
     f"{sql_iso_date('date_start')} IS NOT NULL GROUP BY 1, 2)) WHERE r = 1")
 FATALITIES_BY_PROVINCE_SQL = (
     f"SELECT country, adm_1, count(*) AS events, CAST(sum({_F}) AS BIGINT) AS fatalities, "
-    f"{_S('deaths_civilians')} AS civilians FROM {_H} GROUP BY 1, 2")
+    f"{_sum0_sql('deaths_civilians')} AS civilians FROM {_H} GROUP BY 1, 2")
 PRIOGRID_HOTSPOTS_SQL = (
     "SELECT * FROM (SELECT row_number() OVER (ORDER BY fatalities DESC, priogrid_gid) AS rank, "
     f"priogrid_gid, events, fatalities FROM (SELECT priogrid_gid, count(*) AS events, "
@@ -447,7 +447,7 @@ EVENTS_PER_YEAR_BY_TYPE_SQL = (
     f"FROM {_H} GROUP BY 1, 2")
 FATALITIES_BY_REGION_YEAR_SQL = (
     f"SELECT region, year, count(*) AS events, CAST(sum({_F}) AS BIGINT) AS fatalities, "
-    f"{_S('deaths_civilians')} AS civilians FROM {_H} GROUP BY 1, 2")
+    f"{_sum0_sql('deaths_civilians')} AS civilians FROM {_H} GROUP BY 1, 2")
 FATALITY_ESTIMATE_RANGES_SQL = (
     "SELECT country, year, count(*) AS events, CAST(sum(low) AS BIGINT) AS low, "
     "CAST(sum(best) AS BIGINT) AS best, CAST(sum(high) AS BIGINT) AS high, "
@@ -455,7 +455,7 @@ FATALITY_ESTIMATE_RANGES_SQL = (
 CIVILIAN_SHARE_BY_COUNTRY_SQL = (
     "SELECT *, CASE WHEN fatalities <> 0 THEN civilians / fatalities END AS civilian_share FROM "
     f"(SELECT country, count(*) AS events, CAST(sum({_F}) AS BIGINT) AS fatalities, "
-    f"{_S('deaths_civilians')} AS civilians FROM {_H} GROUP BY 1)")
+    f"{_sum0_sql('deaths_civilians')} AS civilians FROM {_H} GROUP BY 1)")
 VIOLENCE_TYPE_MIX_BY_REGION_YEAR_SQL = (
     "SELECT *, events / sum(events) OVER (PARTITION BY region, year) AS share FROM "
     f"(SELECT region, year, type_of_violence, count(*) AS events FROM {_H} GROUP BY 1, 2, 3)")
