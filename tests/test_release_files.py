@@ -70,8 +70,16 @@ def test_matches_pandas_on_stored_files(spark, request, which):
     files = read_table(spark, request.getfixturevalue(which), "release_csv")
     got = sorted((tuple(r) for r in parse_release_files(files).collect()), key=repr)
     assert got == _pandas_rows(files)
-    manifest = release_manifest(files).collect()
-    assert all(m["counts_match"] for m in manifest)
+    manifest = {m["file_path"]: m for m in release_manifest(files).collect()}
+    assert all(m["counts_match"] for m in manifest.values())
+    for r in files.collect():
+        header = list(pd.read_csv(io.StringIO(r["body"].removeprefix("\ufeff")), nrows=0,
+                                  dtype=str).columns)
+        lower = {h.lower() for h in header}
+        m = manifest[r["file_path"]]
+        assert m["header"] == header
+        assert m["missing"] == sorted(c for c in RELEASE_COLUMNS if c not in lower)
+        assert m["extra"] == sorted(h for h in header if h.lower() not in RELEASE_COLUMNS)
 
 
 def test_count_mismatch_fails_naming_the_file(spark, scratch):

@@ -161,3 +161,28 @@ def test_history_jobs_push_the_version_filter_to_the_scan(spark, sf0001):
         plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         assert "EqualTo(api_version,22.1)" in plan
         assert "Python" not in plan
+
+
+def test_hotspot_summary_rolls_up_clustered_events(spark, odd):
+    from conflictlake.operators.history import history_events
+    from conflictlake.operators.spatial import cluster_events, hotspots
+    ev = history_events(read_table(spark, odd, "ged_events"),
+                        ["id", "latitude", "longitude", "date_start", "deaths_a", "deaths_b",
+                         "deaths_civilians", "deaths_unknown"]).persist()
+    per_event = cluster_events(ev, 1.0, 60, 2).collect()
+    summary = {r["cluster_id"]: r for r in hotspots(ev, 1.0, 60, 2).collect()}
+    groups = defaultdict(list)
+    for r in per_event:
+        c = r["cluster"]
+        groups[f"{c['lat_i']}:{c['lon_i']}:{c['t_i']}"].append(r)
+    assert set(groups) == set(summary) and groups
+    for key, rows in groups.items():
+        s = summary[key]
+        assert s["events"] == len(rows)
+        assert s["cells"] == len({tuple(r["cell"]) for r in rows})
+        assert s["fatalities"] == sum(sum(r[c] or 0 for c in ("deaths_a", "deaths_b",
+                                                          "deaths_civilians", "deaths_unknown"))
+                                      for r in rows)
+        assert s["first_day"] == min(r["date_start"] for r in rows)
+        assert s["max_latitude"] == max(r["latitude"] for r in rows)
+    ev.unpersist()
