@@ -63,3 +63,13 @@ def version_order(c="api_version") -> Column:
         F.try_element_at(parts, F.lit(1)).try_cast("bigint").alias("major"),
         F.try_element_at(parts, F.lit(2)).try_cast("bigint").alias("minor"),
     )
+
+
+def release_order(c="release") -> Column:
+    """Sort key of a candidate release key '{yy}_{month}' or '{yy}_full':
+    (year, month), the full-year release ordered after December."""
+    parts = F.split(_c(c), "_")
+    second = F.try_element_at(parts, F.lit(2))
+    month = F.when(second == "full", F.lit(13)).otherwise(second.try_cast("int"))
+    return F.struct(F.try_element_at(parts, F.lit(1)).try_cast("int").alias("y"),
+                    month.alias("m"))

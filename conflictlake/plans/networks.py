@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conflictlake.functions.events import fatalities
+from conflictlake.functions.events import fatalities, release_order
 from conflictlake.operators import forecast as fc
 from conflictlake.operators import spatial
 from conflictlake.operators.conform import conform
@@ -46,15 +46,6 @@ def spatial_event_clusters(spark: SparkSession, tables: str, cell_degrees: float
     return spatial.hotspots(ev, cell_degrees, window_days, min_events)
 
 
-def release_order():
-    """Sort key of a candidate release key: (two-digit year, month; full year after December)."""
-    parts = F.split(F.col("release"), "_")
-    month = F.when(F.try_element_at(parts, F.lit(2)) == "full", F.lit(13)) \
-        .otherwise(F.try_element_at(parts, F.lit(2)).try_cast("int"))
-    return F.struct(F.try_element_at(parts, F.lit(1)).try_cast("int").alias("y"),
-                    month.alias("m"))
-
-
 def country_year_fatalities(spark: SparkSession, tables: str) -> DataFrame:
     """(country, year, fatalities) from the 22.1 history and the candidates, each
     candidate event counted once, from its latest release."""

@@ -15,8 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from conflictlake.functions.events import release_order
 from conflictlake.operators import report as ops
 from conflictlake.operators.conform import conform
+from conflictlake.operators.quality import latest_per_key
 from conflictlake.plans.sql import (
     CONFORMED_CANDIDATES, REPORT, UNION_EVENTS, sql_fatalities, sql_violence,
 )
@@ -54,6 +56,18 @@ def conflict_report(spark: SparkSession, tables: str, output: str | None = None,
     return publish_report(report, output, table, mode=mode, table_path=table_path)
 
 
+def report_without_release_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """The fatality report with each candidate event counted once.
+
+    A candidate event carried by a monthly and a full-year release, or by
+    several months, is taken only from its latest release (the full-year
+    release after December); the history is used as landed.
+    """
+    history, candidates = _inputs(spark, tables)
+    latest = latest_per_key(candidates, "id", [release_order()])
+    return ops.conflict_report(history, latest)
+
+
 def conform_candidates(spark: SparkSession, tables: str) -> DataFrame:
     """Candidate releases forced into the history's names, types and order."""
     history, candidates = _inputs(spark, tables)
@@ -138,3 +152,18 @@ REPORT_RECONCILIATION_SQL = (
     f"(SELECT country, sum({sql_fatalities()}) AS total FROM ({UNION_EVENTS}) GROUP BY country) e "
     f"LEFT JOIN (SELECT country, sum({_TOTAL}) AS total FROM ({REPORT}) GROUP BY country) r "
     f"ON e.country IS NOT DISTINCT FROM r.country")
+
+
+def _latest_candidates_sql() -> str:
+    from conflictlake.plans.sql import CANDIDATE_SPELLING
+    cols = [c for c in CANDIDATE_SPELLING.values() if c != "id"] + ["review_status"]
+    rest = ", ".join(f'"{c}" DESC NULLS LAST' for c in cols)
+    order = ("TRY_CAST(split_part(release, '_', 1) AS INTEGER) DESC NULLS LAST, "
+             "CASE WHEN split_part(release, '_', 2) = 'full' THEN 13 ELSE "
+             "TRY_CAST(split_part(release, '_', 2) AS INTEGER) END DESC NULLS LAST")
+    return (f"SELECT * FROM candidate_events QUALIFY row_number() OVER (PARTITION BY id "
+            f"ORDER BY {order}, {rest}) = 1")
+
+
+REPORT_WITHOUT_RELEASE_COPIES_SQL = CONFLICT_REPORT_SQL.replace(
+    "FROM candidate_events", f"FROM ({_latest_candidates_sql()})")
