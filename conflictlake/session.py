@@ -15,14 +15,18 @@ def shared_root(spark: SparkSession) -> str:
     same files and a lost executor's work can be recomputed. Only a local
     session without the setting gets a folder of its own.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if not root and sc is not None:
+        root = sc.getCheckpointDir()
+        if not root and sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="conflictlake-")
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="conflictlake-")
-        sc.setCheckpointDir(root)
-    if sc.getCheckpointDir() is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
