@@ -1,8 +1,9 @@
 """Operators across API releases: upsert the newest version, classify changes.
 
-Per-id work shuffles rows on ``id``; an id has only a few rows (one per
-version and copy), so every group stays small however skewed countries or
-conflicts are.
+Per-id work shuffles rows on ``id``. Every per-id step is an aggregate
+(counts, minimum digests, the largest struct for the upsert), so even an id
+with very many copies is reduced on the map side before the shuffle instead
+of being gathered into one task.
 """
 
 from __future__ import annotations
