@@ -43,8 +43,10 @@ def read_lake(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame
 
     The schema fixes the partition columns' types too, so a key written as
     text ('22.10', '23_1') reads back as that text rather than a number.
+    Columns come back in the schema's order (Spark would otherwise put the
+    partition columns last).
     """
-    return spark.read.schema(schema).parquet(root)
+    return spark.read.schema(schema).parquet(root).select(*schema.names)
 
 
 def filter_versions(df: DataFrame, versions: Sequence[str]) -> DataFrame:
