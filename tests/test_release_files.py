@@ -104,6 +104,7 @@ def test_rerun_replaces_only_its_releases(spark, scratch):
     counts = {r["release"]: r["n"] for r in read_release_lake(spark, lake).groupBy("release")
               .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert counts == {"24_7": 1, "24_8": 2, "24_full": 2}
+    assert read_release_lake(spark, lake).columns == RELEASE_COLUMNS + ["release", "file_path"]
 
 
 def test_empty_header_only_short_and_long_records(spark):
