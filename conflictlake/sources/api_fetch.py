@@ -81,7 +81,9 @@ class PagedApiReader(DataSourceReader):
             url = self._url(page, self.page_size)
             for attempt in range(1, self.retries + 2):
                 status, body = fetch(url, self.timeout)
-                yield ((page + 1) * 1000 + attempt, self.version, page, self.page_size, attempt,
+                # Unique per (page, attempt) whatever the number of retries.
+                response_id = page * (self.retries + 2) + attempt
+                yield (response_id, self.version, page, self.page_size, attempt,
                        dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status, url, body)
                 if _complete(status, body):
                     break
