@@ -1,4 +1,7 @@
-"""Lenient casts, schema conformance and the report on hand-built rows."""
+"""Lenient casts, schema conformance and the report on hand-built rows.
+
+The countries, conflicts and counts here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Version merge idempotence and change classification on hand-built rows."""
+"""Version merge idempotence and change classification on hand-built rows.
+
+The hand-built event rows are made up for the tests.
+"""
 
 from __future__ import annotations
 
