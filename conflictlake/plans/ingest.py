@@ -9,6 +9,7 @@ back as written. Completeness checks run before anything is written.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -248,18 +249,21 @@ def api_revision_diff(spark: SparkSession, tables: str) -> DataFrame:
 def report_with_new_releases(spark: SparkSession, tables: str, lake: str | None = None,
                              output: str | None = None, table: str | None = None) -> DataFrame:
     """Land the downloaded release files, then report over history, landed
-    candidates and the new files together, and publish the report."""
+    candidates and the new files together, and publish the report.
+
+    Without ``lake``, ``output`` or ``table``, a fresh folder under the
+    session's shared folder and a uniquely named external table are used.
+    """
     base = work_dir(spark, "report_with_new_releases")
     lake = lake or f"{base}/releases"
     land_releases(read_table(spark, tables, "release_csv"), lake)
     history = read_table(spark, tables, "ged_events")
     candidates = read_table(spark, tables, "candidate_events")
     report = conflict_report(history, candidates, read_release_lake(spark, lake))
+    table_path = None
     if table is None:
-        table = f"report_{base.rsplit('-', 1)[-1]}"
-        return publish_report(report, output or f"{base}/report", table,
-                              table_path=f"{base}/table")
-    return publish_report(report, output or f"{base}/report", table)
+        table, table_path = f"report_{uuid.uuid4().hex[:12]}", f"{base}/table"
+    return publish_report(report, output or f"{base}/report", table, table_path=table_path)
 
 
 # Reference SQL for the jobs above.
