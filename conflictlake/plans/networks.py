@@ -66,6 +66,9 @@ def fatality_forecast(spark: SparkSession, tables: str, last_year: int | None =
     yearly = country_year_fatalities(spark, tables)
     if last_year is None:
         last_year = yearly.agg(F.max("year")).first()[0]
+    if last_year is None:
+        # No dated events at all: nothing to forecast, same columns.
+        return fc.forecast_next_year(yearly.filter(F.lit(False)), "country", 0)
     return fc.forecast_next_year(yearly, "country", int(last_year))
 
 
