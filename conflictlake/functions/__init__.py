@@ -7,10 +7,11 @@ from conflictlake.functions.casts import (
 from conflictlake.functions.events import (
     fatalities, iso_date, row_digest, version_order, violence_label,
 )
-from conflictlake.functions.geo import great_circle_km, grid_cell, valid_location
+from conflictlake.functions.geo import great_circle_km, grid_cell, valid_location, within_box
 
 __all__ = [
     "conversion_lost", "has_dropped_fraction", "lenient_cast", "text_to_bigint",
     "text_to_boolean", "text_to_double", "fatalities", "iso_date", "row_digest",
     "version_order", "violence_label", "great_circle_km", "grid_cell", "valid_location",
+    "within_box",
 ]

@@ -9,13 +9,11 @@ landing in one task; windows run only over already-aggregated rows.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from conflictlake.functions.events import fatalities, iso_date
-from conflictlake.functions.geo import EARTH_RADIUS_KM, great_circle_km, valid_location
+from conflictlake.functions.geo import great_circle_km, valid_location, within_box
 from conflictlake.operators import history as ops
 from conflictlake.operators.history import sum0
 from conflictlake.plans.sql import HISTORY_EVENTS, sql_fatalities, sql_iso_date
@@ -152,10 +150,9 @@ def events_near_point(spark: SparkSession, tables: str, latitude: float = 0.0,
     """
     ev = _with_fat(spark, tables, ["latitude", "longitude", "year"])
     dist = great_circle_km("latitude", "longitude", latitude, longitude)
-    # No point farther in latitude than the radius can be within it, so this
-    # band, pushed down to the Parquet scan, skips row groups before any trigonometry.
-    band = float(radius_km) / EARTH_RADIUS_KM * 180.0 / math.pi
-    near = F.col("latitude").between(latitude - band, latitude + band)
+    # A bounding box holding the whole circle, pushed down to the Parquet
+    # scan, skips row groups before any trigonometry.
+    near = within_box(latitude, longitude, float(radius_km))
     return (ev.filter(near & valid_location()).withColumn("_km", dist)
             .filter(F.col("_km") <= float(radius_km)).groupBy("year")
             .agg(_rows().alias("events"), F.sum("fatalities").alias("fatalities"),

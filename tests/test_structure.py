@@ -186,3 +186,21 @@ def test_hotspot_summary_rolls_up_clustered_events(spark, odd):
         assert s["first_day"] == min(r["date_start"] for r in rows)
         assert s["max_latitude"] == max(r["latitude"] for r in rows)
     ev.unpersist()
+
+
+@pytest.mark.parametrize("lat,lon,radius", [(10.0, 20.0, 300.0), (0.0, 179.5, 500.0),
+                                            (-3.0, -179.9, 800.0), (85.0, 40.0, 900.0),
+                                            (60.0, 0.0, 2000.0)])
+def test_bounding_box_keeps_every_point_in_the_circle(spark, lat, lon, radius):
+    from conflictlake.functions.geo import great_circle_km, within_box
+    rnd = random.Random(11)
+    pts = [(rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for _ in range(3000)]
+    pts += [(lat + rnd.uniform(-20, 20), ((lon + rnd.uniform(-40, 40) + 180) % 360) - 180)
+            for _ in range(3000)]
+    pts = [(a, b) for a, b in pts if -90 <= a <= 90]
+    df = spark.createDataFrame(pts, "latitude double, longitude double")
+    rows = df.select(great_circle_km("latitude", "longitude", lat, lon).alias("km"),
+                     within_box(lat, lon, radius).alias("box")).collect()
+    inside = [r for r in rows if r["km"] <= radius]
+    assert inside and all(r["box"] for r in inside)
+    assert sum(r["box"] for r in rows) < len(rows)
