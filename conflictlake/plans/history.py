@@ -195,7 +195,8 @@ def approx_top_conflicts_by_events(spark: SparkSession, tables: str,
     any error bound; the total is a scalar subquery, not a join.
     """
     ev = _events(spark, tables, ["conflict_new_id"])
-    counts = ev.groupBy("conflict_new_id").agg(_rows().alias("events"))
+    # One row per conflict, read twice (total and filter): checkpointed once.
+    counts = ev.groupBy("conflict_new_id").agg(_rows().alias("events")).checkpoint()
     total = counts.select(F.sum("events")).scalar()
     return counts.filter(F.col("events") >= F.lit(float(share)) * total)
 
@@ -275,7 +276,10 @@ def country_year_panel(spark: SparkSession, tables: str) -> DataFrame:
     yearly = ops.yearly_totals(_events(spark, tables, ["country", "year", "deaths_a", "deaths_b",
                                                        "deaths_civilians", "deaths_unknown"]),
                                "country")
-    return ops.complete_panel(yearly, "country").select("country", "year", "events", "fatalities")
+    # The grid, the year bounds and the join all read these totals (one row
+    # per country and year): checkpointed, the history is scanned once.
+    return ops.complete_panel(yearly.checkpoint(), "country").select(
+        "country", "year", "events", "fatalities")
 
 
 def _country_years(spark: SparkSession, tables: str) -> DataFrame:

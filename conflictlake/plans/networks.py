@@ -63,7 +63,8 @@ def country_year_fatalities(spark: SparkSession, tables: str) -> DataFrame:
 def fatality_forecast(spark: SparkSession, tables: str, last_year: int | None = None) -> DataFrame:
     """Forecast of each country's fatalities in the year after ``last_year``
     (default: the latest year with events), from history and candidates."""
-    yearly = country_year_fatalities(spark, tables)
+    # One row per country and year, read several times: checkpointed once.
+    yearly = country_year_fatalities(spark, tables).checkpoint()
     if last_year is None:
         last_year = yearly.agg(F.max("year")).first()[0]
     if last_year is None:
@@ -75,7 +76,8 @@ def fatality_forecast(spark: SparkSession, tables: str, last_year: int | None =
 def fatality_forecast_backtest(spark: SparkSession, tables: str, window: int = 5) -> DataFrame:
     """Per year, the held-out error of the forecast against the last value and
     the recent mean, over every country with earlier years."""
-    return fc.rolling_backtest(country_year_fatalities(spark, tables), "country", window)
+    yearly = country_year_fatalities(spark, tables).checkpoint()
+    return fc.rolling_backtest(yearly, "country", window)
 
 
 def _components_sql() -> str:
