@@ -88,17 +88,19 @@ def _multipliers(sized: DataFrame, stats: dict, targets: dict, cap: float) -> di
 
 
 def with_copies(docs: DataFrame, targets: dict, stats: dict, source: str = "source",
-                size: str = "size", id_col: str = "doc_id", cap: float = 2.0) -> DataFrame:
+                size: str = "size", id_col: str = "doc_id", cap: float = 2.0,
+                fit_on: DataFrame | None = None) -> DataFrame:
     """Add ``copies``: how often the mix takes each document.
 
     ``stats`` maps each source to its (documents, words), ``targets`` to the
-    words wanted of it. Both are held by the driver: a mix has a list of
+    words wanted of it. ``fit_on`` may hold the source and size columns in a form
+    that is cheaper to read again and again. ``stats`` and ``targets`` are held by the driver: a mix has a list of
     sources that people weigh, not one for each document. A missing source is
     a source of its own. Repeated rows are rounded one by one; documents
     without words get one copy unless their source's target is 0.
     """
     spark = docs.sparkSession
-    narrow = docs.select(F.col(source).alias("source"), F.col(size).alias("size"))
+    narrow = (fit_on or docs).select(F.col(source).alias("source"), F.col(size).alias("size"))
     lam = _multipliers(narrow, stats, targets, cap)
     plan = small_frame(spark, [{
         "__s": s, "__l": lam.get(s), "__full": targets[s] > 0, "__m": max(stats[s][1], 1) / stats[s][0],
@@ -124,18 +126,26 @@ def source_stats(docs: DataFrame, source: str = "source", size: str = "size") ->
         F.count(F.lit(1)), F.sum(size)).collect()}
 
 
-def mix(docs: DataFrame, volume: float = 1.5, cap: float = 2.0,
-        weights: tuple[float, ...] = (5, 2, 1)) -> tuple[DataFrame, dict, dict]:
+def mix(docs: DataFrame, volume: float = 1.5, cap: float = 2.0, weights: tuple[float, ...] = (5, 2, 1),
+        size: str = "size", fit_on: DataFrame | None = None) -> tuple[DataFrame, dict, dict]:
     """The documents with their ``copies``, the sources' statistics and targets.
 
-    ``docs`` has ``doc_id``, ``source`` and ``size`` (words); the mix takes
-    ``volume`` times all words, shared by :func:`weights_in_order`.
+    ``docs`` has ``doc_id``, ``source`` and their words in ``size``; the mix
+    takes ``volume`` times all words, shared by :func:`weights_in_order`.
     """
-    stats = source_stats(docs)
+    stats = source_stats(fit_on or docs, size=size)
     sizes = {s: v[1] for s, v in stats.items()}
     targets = capped_targets(sizes, weights_in_order(list(stats), weights),
                              volume * sum(sizes.values()), cap)
-    return with_copies(docs, targets, stats, cap=cap), stats, targets
+    return with_copies(docs, targets, stats, size=size, cap=cap, fit_on=fit_on), stats, targets
+
+
+def repeated_by_mix(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, each as often as the mix takes it, perhaps never."""
+    shared_root(docs.sparkSession)
+    sized = docs.withColumn("__size", F.size(words(text_of("text"))).cast("long"))
+    mixed, _, _ = mix(sized, size="__size", fit_on=sized.select("source", "__size").checkpoint())
+    return mixed.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
