@@ -33,6 +33,8 @@ from conflictlake.sources.tables import read_table
 COUNTERS, SLICES = 1 << 19, 16
 #: Lists with more than one set that may be sent to every task (8 bytes each).
 LISTS = 2_000_000
+#: Documents whose sets a task holds in memory together.
+TASK_ROWS = 500
 
 
 def _set_key(hashes: np.ndarray) -> np.ndarray:
@@ -49,14 +51,21 @@ def _keys(members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return sums_of(_set_key(members), sizes).view(np.int64)
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches in parts of ``TASK_ROWS`` rows, so that few sets are in memory at once."""
+    for batch in batches:
+        for i in range(0, len(batch), TASK_ROWS):
+            yield batch.iloc[i:i + TASK_ROWS]
+
+
 def _summaries(size: int):
     """Each row's set size and key, and at the end how often shingles occurred."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(COUNTERS, np.uint32)
-        for batch in batches:
+        for batch in _slices(batches):
             members, sizes = shingle_sets(batch["data"], size)
             np.add.at(counts, members & np.uint64(COUNTERS - 1), np.uint32(1))
-            yield pd.DataFrame({"row_hash": batch["row_hash"], "id": batch["id"], "n": sizes,
+            yield pd.DataFrame({"row_hash": batch["row_hash"].to_numpy(), "id": batch["id"].to_numpy(), "n": sizes,
                                 "key": _keys(members, sizes), "slice": None, "counts": None})
         for i, part in enumerate(np.split(counts, SLICES)):
             yield pd.DataFrame({"row_hash": [None], "id": [None], "n": [None], "key": [None],
@@ -102,7 +111,7 @@ def _listings(size: int, similar: tuple[int, int], small: int, counts: np.ndarra
             yield mix(whole - np.array(without, np.uint64)), len(s) - gone
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _slices(batches):
             members, sizes = shingle_sets(batch["data"], size)
             tokens = level[members & np.uint64(COUNTERS - 1)] | (members >> np.uint64(8))
             out, end = [], 0
