@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conflictlake.llm.common import broadcast_if_small, text_of
+from conflictlake.llm.common import broadcast_if_small, rows_per_batch, text_of
 from conflictlake.llm.hashing import mix, shingle_sets, sums_of
 from conflictlake.operators.graph import connected_components
 from conflictlake.session import shared_root
@@ -51,18 +51,11 @@ def _keys(members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return sums_of(_set_key(members), sizes).view(np.int64)
 
 
-def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The batches in parts of ``TASK_ROWS`` rows, so that few sets are in memory at once."""
-    for batch in batches:
-        for i in range(0, len(batch), TASK_ROWS):
-            yield batch.iloc[i:i + TASK_ROWS]
-
-
 def _summaries(size: int):
     """Each row's set size and key, and at the end how often shingles occurred."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(COUNTERS, np.uint32)
-        for batch in _slices(batches):
+        for batch in batches:
             members, sizes = shingle_sets(batch["data"], size)
             np.add.at(counts, members & np.uint64(COUNTERS - 1), np.uint32(1))
             yield pd.DataFrame({"row_hash": batch["row_hash"].to_numpy(), "id": batch["id"].to_numpy(), "n": sizes,
@@ -111,7 +104,7 @@ def _listings(size: int, similar: tuple[int, int], small: int, counts: np.ndarra
             yield mix(whole - np.array(without, np.uint64)), len(s) - gone
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _slices(batches):
+        for batch in batches:
             members, sizes = shingle_sets(batch["data"], size)
             tokens = level[members & np.uint64(COUNTERS - 1)] | (members >> np.uint64(8))
             out, end = [], 0
@@ -162,6 +155,11 @@ def similar_documents(docs: DataFrame, size: int = 5, similar: tuple[int, int] =
     is one. ``row_hash`` hashes the id and text.
     """
     shared_root(docs.sparkSession)
+    with rows_per_batch(docs.sparkSession, TASK_ROWS):
+        return _grouped(docs, size, similar, id_col, text_col)
+
+
+def _grouped(docs: DataFrame, size: int, similar: tuple[int, int], id_col: str, text_col: str) -> DataFrame:
     rows = docs.select(F.xxhash64(F.col(id_col), text_of(text_col)).alias("row_hash"),
                        F.col(id_col).alias("id"), text_of(text_col).cast("binary").alias("data"))
     id_type = docs.schema[id_col].dataType.simpleString()
