@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conflictlake.functions.events import fatalities, iso_date
+from conflictlake.session import checkpointed
 from conflictlake.functions.geo import valid_location
 from conflictlake.operators.graph import connected_components
 
@@ -52,7 +53,7 @@ def cluster_events(events: DataFrame, cell_degrees: float = 0.5, window_days: in
                    min_events: int = 3) -> DataFrame:
     """Events in dense cells with their ``cluster`` key (the smallest cell of the cluster)."""
     binned = assign_cells(events, cell_degrees, window_days)
-    cells = binned.groupBy("cell").agg(F.count(F.lit(1)).alias("events")).checkpoint()
+    cells = checkpointed(binned.groupBy("cell").agg(F.count(F.lit(1)).alias("events")))
     clusters = cluster_cells(cells, min_events)
     return binned.join(clusters, "cell")
 
@@ -74,7 +75,7 @@ def hotspots(events: DataFrame, cell_degrees: float = 0.5, window_days: int = 30
     Events are read once: they are summarised per cell, the cell table (one
     row per occupied cell) is checkpointed, and clusters roll up cell summaries.
     """
-    cells = cell_summary(assign_cells(events, cell_degrees, window_days)).checkpoint()
+    cells = checkpointed(cell_summary(assign_cells(events, cell_degrees, window_days)))
     clusters = cluster_cells(cells.select("cell", "events"), min_events)
     key = F.format_string("%d:%d:%d", F.col("cluster.lat_i"), F.col("cluster.lon_i"),
                           F.col("cluster.t_i"))

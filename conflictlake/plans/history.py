@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from conflictlake.functions.events import fatalities, iso_date
+from conflictlake.session import checkpointed
 from conflictlake.functions.geo import great_circle_km, valid_location, within_box
 from conflictlake.operators import history as ops
 from conflictlake.operators.history import sum0
@@ -196,7 +197,7 @@ def approx_top_conflicts_by_events(spark: SparkSession, tables: str,
     """
     ev = _events(spark, tables, ["conflict_new_id"])
     # One row per conflict, read twice (total and filter): checkpointed once.
-    counts = ev.groupBy("conflict_new_id").agg(_rows().alias("events")).checkpoint()
+    counts = checkpointed(ev.groupBy("conflict_new_id").agg(_rows().alias("events")))
     total = counts.select(F.sum("events")).scalar()
     return counts.filter(F.col("events") >= F.lit(float(share)) * total)
 
@@ -278,7 +279,7 @@ def country_year_panel(spark: SparkSession, tables: str) -> DataFrame:
                                "country")
     # The grid, the year bounds and the join all read these totals (one row
     # per country and year): checkpointed, the history is scanned once.
-    return ops.complete_panel(yearly.checkpoint(), "country").select(
+    return ops.complete_panel(checkpointed(yearly), "country").select(
         "country", "year", "events", "fatalities")
 
 

@@ -21,7 +21,7 @@ from conflictlake.operators import versions as vops
 from conflictlake.operators.conform import project_events
 from conflictlake.operators.report import conflict_report
 from conflictlake.schema import EVENT_COLUMNS, LANDED_API_SCHEMA, RELEASE_RECORD_SCHEMA
-from conflictlake.session import work_dir
+from conflictlake.session import checkpointed, work_dir
 from conflictlake.sinks.lake import land_partitions, publish_report
 from conflictlake.sources import api_pages as api
 from conflictlake.sources.release_fetch import FULL_YEAR_FILE
@@ -60,6 +60,9 @@ def land_history(pages: DataFrame, lake: str, version: str = DEFAULT_RELEASE,
             raise ValueError(f"API release {version} has no successful response")
         _raise_incomplete(parsed, version, skip)
         pending = parsed if skip is None else parsed.join(skip.select("page"), "page", "left_anti")
+        # Stored pages beyond the planned ones are not part of the release.
+        planned = api.page_plan(parsed).select("page").distinct()
+        pending = pending.join(planned, "page", "left_semi")
         records = api.records_of(api.chosen_responses(pending))
         # Each page's records come from one response, so they already sit in
         # one task: one file per page without a further shuffle.
@@ -221,7 +224,7 @@ def publish_merged_history(merged: DataFrame, path: str) -> None:
     cutting their lineage, so the folder they were read from can be
     overwritten safely.
     """
-    merged.checkpoint().write.mode("overwrite").parquet(path)
+    checkpointed(merged).write.mode("overwrite").parquet(path)
 
 
 def merge_history_versions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -11,8 +11,9 @@ from conflictlake.operators import spatial
 from conflictlake.operators.conform import conform
 from conflictlake.operators.graph import connected_components, with_component_size
 from conflictlake.operators.history import history_events
-from conflictlake.operators.quality import latest_per_key
+from conflictlake.operators.quality import latest_per_key, name_key_udf
 from conflictlake.plans.sql import HISTORY_EVENTS
+from conflictlake.session import checkpointed
 from conflictlake.sources.tables import read_table
 
 
@@ -26,10 +27,10 @@ def actor_network_components(spark: SparkSession, tables: str) -> DataFrame:
     ev = history_events(read_table(spark, tables, "ged_events"),
                         ["type_of_violence", "side_a_new_id", "side_b_new_id"])
     # One row per distinct pair of opponents: small, and computed once.
-    edges = (ev.filter(F.col("type_of_violence").isin(1, 2)
+    edges = checkpointed(ev.filter(F.col("type_of_violence").isin(1, 2)
                        & F.col("side_a_new_id").isNotNull() & F.col("side_b_new_id").isNotNull())
              .select(F.col("side_a_new_id").alias("src"), F.col("side_b_new_id").alias("dst"))
-             .distinct().checkpoint())
+             .distinct())
     nodes = (edges.select(F.col("src").alias("id"))
              .unionByName(edges.select(F.col("dst").alias("id"))))
     comps = connected_components(edges, nodes)
@@ -47,24 +48,38 @@ def spatial_event_clusters(spark: SparkSession, tables: str, cell_degrees: float
 
 
 def country_year_fatalities(spark: SparkSession, tables: str) -> DataFrame:
-    """(country, year, fatalities) from the 22.1 history and the candidates, each
-    candidate event counted once, from its latest release."""
+    """(country, year, fatalities) of whole years from the 22.1 history and the candidates, each
+    candidate event counted once, from its latest release.
+
+    Spellings of one country count together, under the first of them. A year
+    is whole once events of its December, or of a later year, are known."""
     ged = read_table(spark, tables, "ged_events")
-    cols = ["country", "year", "deaths_a", "deaths_b", "deaths_civilians", "deaths_unknown"]
+    cols = ["country", "year", "deaths_a", "deaths_b", "deaths_civilians", "deaths_unknown",
+            "date_start"]
     hist = history_events(ged, ["id"] + cols).drop("id")
     cand = read_table(spark, tables, "candidate_events")
     latest = latest_per_key(cand, "id", [release_order()])
     conformed = conform(latest, ged.schema).select(*cols)
     events = hist.unionByName(conformed)
-    return (events.filter(F.col("country").isNotNull() & F.col("year").isNotNull())
-            .groupBy("country", "year").agg(F.sum(fatalities()).alias("fatalities")))
+    december = F.substring("date_start", 6, 2) == "12"
+    spelled = checkpointed(
+        events.filter(F.col("country").isNotNull() & F.col("year").isNotNull())
+        .groupBy("country", "year").agg(F.sum(fatalities()).alias("fatalities"),
+                                        F.max(F.coalesce(december, F.lit(False))).alias("ended")))
+    names = spelled.select("country").distinct().withColumn("key", name_key_udf()("country"))
+    first = names.groupBy("key").agg(F.min(F.trim("country")).alias("name"))
+    whole = spelled.agg(F.max(F.when(F.col("ended"), F.col("year"))).alias("last_whole"))
+    return (spelled.join(names, "country").join(first, "key").join(F.broadcast(whole))
+            .filter(F.col("year") <= F.col("last_whole"))
+            .groupBy(F.col("name").alias("country"), "year")
+            .agg(F.sum("fatalities").alias("fatalities")))
 
 
 def fatality_forecast(spark: SparkSession, tables: str, last_year: int | None = None) -> DataFrame:
     """Forecast of each country's fatalities in the year after ``last_year``
     (default: the latest year with events), from history and candidates."""
     # One row per country and year, read several times: checkpointed once.
-    yearly = country_year_fatalities(spark, tables).checkpoint()
+    yearly = checkpointed(country_year_fatalities(spark, tables))
     if last_year is None:
         last_year = yearly.agg(F.max("year")).first()[0]
     if last_year is None:
@@ -76,7 +91,7 @@ def fatality_forecast(spark: SparkSession, tables: str, last_year: int | None =
 def fatality_forecast_backtest(spark: SparkSession, tables: str, window: int = 5) -> DataFrame:
     """Per year, the held-out error of the forecast against the last value and
     the recent mean, over every country with earlier years."""
-    yearly = country_year_fatalities(spark, tables).checkpoint()
+    yearly = checkpointed(country_year_fatalities(spark, tables))
     return fc.rolling_backtest(yearly, "country", window)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,6 +31,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The frame's rows written to the shared checkpoint folder, setting one up
+    first where a local session has none."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path for one run of one job under :func:`shared_root`."""
     return f"{shared_root(spark)}/conflictlake/{name}-{uuid.uuid4().hex[:12]}"

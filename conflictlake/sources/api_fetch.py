@@ -16,6 +16,7 @@ any scheme ``urllib`` opens works, ``file://`` included.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import math
 import urllib.error
@@ -36,7 +37,7 @@ def fetch(url: str, timeout: float) -> tuple[int, str | None]:
     except urllib.error.HTTPError as err:
         body = err.read().decode("utf-8", "replace") if err.fp is not None else None
         return err.code, body
-    except (urllib.error.URLError, TimeoutError, OSError) as err:
+    except (OSError, http.client.HTTPException, UnicodeDecodeError) as err:
         return 599, str(err)
 
 

@@ -121,3 +121,10 @@ def test_empty_header_only_short_and_long_records(spark):
     assert manifest["f0.csv"]["parsed_rows"] == 0 and manifest["f0.csv"]["header"] is None
     assert manifest["f1.csv"]["parsed_rows"] == 0 and manifest["f1.csv"]["counts_match"]
     assert manifest["f2.csv"]["parsed_rows"] == 3 and "review_status" in manifest["f2.csv"]["missing"]
+
+
+def test_long_fields_are_parsed():
+    from conflictlake.sources.release_files import csv_rows
+
+    text = "made-up article " * 200_000
+    assert list(csv_rows(f'id,source_article\n1,"{text}"\n')) == [["id", "source_article"], ["1", text]]

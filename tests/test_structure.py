@@ -204,3 +204,10 @@ def test_bounding_box_keeps_every_point_in_the_circle(spark, lat, lon, radius):
     inside = [r for r in rows if r["km"] <= radius]
     assert inside and all(r["box"] for r in inside)
     assert sum(r["box"] for r in rows) < len(rows)
+
+
+def test_forecast_has_one_row_for_each_country_and_whole_years(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rows = networks.country_year_fatalities(spark, tables).collect()
+    keys = [(r["country"].strip().lower(), r["year"]) for r in rows]
+    assert len(keys) == len(set(keys)) and max(r["year"] for r in rows) == 2023
