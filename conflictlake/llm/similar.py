@@ -31,6 +31,8 @@ from conflictlake.sources.tables import read_table
 
 #: Counters for how common shingles are; they only order the shingles of a set.
 COUNTERS, SLICES = 1 << 19, 16
+#: 64-bit words in a set's parity sketch.
+SKETCH = 8
 #: Lists with more than one set that may be sent to every task (8 bytes each).
 LISTS = 2_000_000
 #: Documents whose sets a task holds in memory together.
@@ -51,17 +53,30 @@ def _keys(members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return sums_of(_set_key(members), sizes).view(np.int64)
 
 
+def _sketches(members: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """For each set, whether an odd number of its members fall on each bit.
+
+    Two sketches differ in at most as many bits as the sets differ in members,
+    so a larger distance rules a pair out without the sets themselves.
+    """
+    bits = 64 * SKETCH
+    cells = np.repeat(np.arange(len(sizes)), sizes) * bits + (members % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(cells, minlength=len(sizes) * bits) & 1
+    return list(np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, SKETCH))
+
+
 def _summaries(size: int):
-    """Each row's set size and key, and at the end how often shingles occurred."""
+    """Each row's set size, key and sketch, and at the end how often shingles occurred."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             members, sizes = shingle_sets(batch["data"], size)
             np.add.at(counts, members & np.uint64(COUNTERS - 1), np.uint32(1))
             yield pd.DataFrame({"row_hash": batch["row_hash"].to_numpy(), "id": batch["id"].to_numpy(), "n": sizes,
-                                "key": _keys(members, sizes), "slice": None, "counts": None})
+                                "key": _keys(members, sizes), "sketch": _sketches(members, sizes),
+                                "slice": None, "counts": None})
         for i, part in enumerate(np.split(counts, SLICES)):
-            yield pd.DataFrame({"row_hash": [None], "id": [None], "n": [None], "key": [None],
+            yield pd.DataFrame({"row_hash": [None], "id": [None], "n": [None], "key": [None], "sketch": [None],
                                 "slice": [i], "counts": [part.tobytes()]})
     return run
 
@@ -164,8 +179,8 @@ def _grouped(docs: DataFrame, size: int, similar: tuple[int, int], id_col: str,
                        F.col(id_col).alias("id"), text_of(text_col).cast("binary").alias("data"))
     id_type = docs.schema[id_col].dataType.simpleString()
     summary = rows.mapInPandas(_summaries(size), f"row_hash long, id {id_type}, n long, key long, "
-                                                 "slice int, counts binary").checkpoint()
-    sets = summary.filter("slice is null").select("row_hash", "id", "n", "key")
+                                                 "sketch array<long>, slice int, counts binary").checkpoint()
+    sets = summary.filter("slice is null").select("row_hash", "id", "n", "key", "sketch")
     parts = (summary.filter("slice is not null").select("slice", "counts").repartition(SLICES, "slice")
              .mapInPandas(_add_counts, "slice int, counts binary").collect())
     counts = np.concatenate([np.frombuffer(p["counts"], np.uint64) for p in sorted(parts)] or [np.zeros(COUNTERS)])
@@ -208,11 +223,20 @@ def _verified(pairs: DataFrame, rows: DataFrame, sets: DataFrame, size: int, sim
         return pd.DataFrame({"key": _keys(found, sizes),
                              "members": np.split(found.view(np.int64), np.cumsum(sizes)[:-1])})
 
+    def ends(links: DataFrame) -> DataFrame:
+        return links.select(F.explode(F.array("src", "dst")).alias("key")).distinct()
+
     pairs = pairs.checkpoint()
     open_ = pairs.filter("not sure")
-    keys = open_.select(F.explode(F.array("src", "dst")).alias("key")).distinct()
-    wanted = sets.join(keys, "key").groupBy("key").agg(F.min("row_hash").alias("row_hash")).select(
-        "row_hash").checkpoint()
+    named = sets.join(ends(open_), "key").groupBy("key").agg(
+        F.min(F.struct("row_hash", "n", "sketch")).alias("m")).select("key", "m.*").checkpoint()
+    a, b = (named.select(F.col("key").alias(k), F.struct("n", "sketch").alias(f"{k}_of")) for k in ("src", "dst"))
+    apart = sum((F.bit_count(F.col("src_of.sketch")[i].bitwiseXOR(F.col("dst_of.sketch")[i])) for i in range(SKETCH)),
+                F.lit(0))
+    total = F.col("src_of.n") + F.col("dst_of.n")
+    open_ = open_.join(a, "src").join(b, "dst").filter(
+        _enough((total - apart) / 2, F.col("src_of.n"), F.col("dst_of.n"), similar)).select("src", "dst").checkpoint()
+    wanted = named.join(ends(open_), "key", "left_semi").select("row_hash").checkpoint()
     whole = (rows.join(broadcast_if_small(wanted), "row_hash", "left_semi").select(members("data").alias("s"))
              .select("s.*").groupBy("key").agg(F.first("members").alias("members")).checkpoint())
     a, b = (whole.select(F.col("key").alias(k), F.col("members").alias(f"{k}_set")) for k in ("src", "dst"))
