@@ -169,7 +169,7 @@ def fit_quality(features: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     n = labels.count()
     if n > FIT_ROWS:
         rows = rows.filter(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(1e6 * FIT_ROWS / n))
-    data = rows.orderBy(id_col).select(*FEATURES, "__y").toPandas()
+    data = rows.orderBy(id_col).select(*FEATURES, "__y").toArrow().to_pandas()
     return fit_additive(data[FEATURES].to_numpy(float), data["__y"].to_numpy(float))
 
 

@@ -109,7 +109,7 @@ def _listings(size: int, similar: tuple[int, int], small: int, counts: np.ndarra
     the shingle's place in its set, rarest first; the token holds how common
     the shingle is in its high bits, so tokens sort by rarity.
     """
-    level = np.minimum(255, 8 * np.log2(counts + 1.0)).astype(np.uint64) << np.uint64(56)
+    level = np.minimum(255, 8 * np.log2(counts + 1.0)).astype(np.uint8)
 
     def subsets(s: np.ndarray, spare: int) -> Iterator[tuple[np.ndarray, int]]:
         own = _set_key(s)
@@ -121,7 +121,8 @@ def _listings(size: int, similar: tuple[int, int], small: int, counts: np.ndarra
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             members, sizes = shingle_sets(batch["data"], size)
-            tokens = level[members & np.uint64(COUNTERS - 1)] | (members >> np.uint64(8))
+            common = level[members & np.uint64(COUNTERS - 1)].astype(np.uint64)
+            tokens = common << np.uint64(56) | (members >> np.uint64(8))
             out, end = [], 0
             for n, key in zip(sizes.tolist(), _keys(members, sizes).tolist(), strict=True):
                 start, end = end, end + n
@@ -203,11 +204,15 @@ def _grouped(docs: DataFrame, size: int, similar: tuple[int, int], id_col: str,
     marked = marked.join(of_leader, F.col("token") == F.col("t")).checkpoint()
     apart = marked.filter("component != led")
     rest = _pairs(apart, marked, similar, F.col("x.component") != F.col("y.component"))
-    links = first.unionByName(_verified(rest, rows, sets, size, similar)).checkpoint()
-
-    group = connected_components(links).select(F.col("id").alias("key"), "component")
-    by_key = sets.filter("n > 0").groupBy("key").agg(F.min("id").alias("low")).join(group, "key", "left").withColumn(
-        "component", F.coalesce("component", "key")).checkpoint()
+    links = _verified(rest, rows, sets, size, similar)
+    for end in ("src", "dst"):
+        links = links.join(group.select(F.col("key").alias(end), F.col("component").alias("of")), end, "left").withColumn(
+            end, F.coalesce("of", end)).drop("of")
+    joined = connected_components(links).select(F.col("id").alias("component"), F.col("component").alias("whole"))
+
+    by_key = (sets.filter("n > 0").groupBy("key").agg(F.min("id").alias("low")).join(group, "key", "left")
+              .withColumn("component", F.coalesce("component", "key")).join(joined, "component", "left")
+              .select("key", "low", F.coalesce("whole", "component").alias("component")).checkpoint())
     lowest = by_key.groupBy("component").agg(F.min("low").alias("lowest"))
     named = by_key.join(lowest, "component").select(F.col("key").alias("k"), "lowest")
     return sets.join(named, (F.col("key") == F.col("k")) & (F.col("n") > 0), "left").select(
