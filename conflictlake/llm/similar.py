@@ -32,7 +32,7 @@ from conflictlake.sources.tables import read_table
 #: Counters for how common shingles are; they only order the shingles of a set.
 COUNTERS, SLICES = 1 << 19, 16
 #: 64-bit words in a set's parity sketch.
-SKETCH = 8
+SKETCH = 32
 #: Lists with more than one set that may be sent to every task (8 bytes each).
 LISTS = 2_000_000
 #: Documents whose sets a task holds in memory together.
