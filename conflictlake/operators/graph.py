@@ -1,19 +1,20 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
 Label propagation with hooking and shortcutting, in the manner of the
-Shiloach-Vishkin algorithm: every node starts labelled with its own id. Each
-round, for every edge (u, v), both u and the node u's label points at (its
-root) take the smaller of their label and v's label; then every node jumps
-to the label of its label. Hooking roots merges whole label trees at once and
-jumping halves chains, so the rounds grow with the logarithm of the
-component size rather than with its diameter. Labels only decrease and are
-always ids of the same component, so at the fixed point every node holds the
-smallest id of its component.
-
-Each round is a handful of joins and aggregates on node ids, with no union;
-the labels are checkpointed to the shared checkpoint folder every round,
-which keeps the plan and lineage short and lets a lost executor's work be
-recomputed from the last round only. Node ids may be any orderable type,
+Shiloach-Vishkin algorithm: every node starts labelled with the smallest id
+among itself and its neighbours. Each round, for every edge (u, v), both u and
+the node u's label points at (its root) take the smaller of their label and
+v's label; then every node jumps to the label of its label. Hooking roots
+merges whole label trees at once and jumping halves chains, so the rounds grow
+with the logarithm of the component size rather than with its diameter. Labels
+only decrease and are always ids of the same component, so at the fixed point
+every node holds the smallest id of its component.
+
+Each round is two joins, one aggregate and one self-join on node ids; the
+labels are checkpointed to the shared checkpoint folder every round, which
+keeps the plan and lineage short and lets a lost executor's work be recomputed
+from the last round only. They carry the label of the round before, so seeing
+that nothing changed takes no join. Node ids may be any orderable type,
 structs included.
 """
 
@@ -35,7 +36,18 @@ def _jump(labels: DataFrame) -> DataFrame:
     """Each node takes the smaller of its label and its label's label."""
     x, y = labels.alias("x"), labels.alias("y")
     return x.join(y, F.col("x.label") == F.col("y.id")).select(
-        F.col("x.id").alias("id"), F.least(F.col("x.label"), F.col("y.label")).alias("label"))
+        F.col("x.id").alias("id"), F.least(F.col("x.label"), F.col("y.label")).alias("label"),
+        F.col("x.before").alias("before"))
+
+
+def _spread(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Nodes and the roots they point at take the smallest label across their edges."""
+    lu = labels.select(F.col("id").alias("a"), F.col("label").alias("la"))
+    lv = labels.select(F.col("id").alias("b"), F.col("label").alias("lb"))
+    own = F.struct(F.col("a").alias("id"), F.least("la", "lb").alias("label"), F.col("la").alias("before"))
+    root = F.struct(F.col("la").alias("id"), F.col("lb").alias("label"), F.nullif("la", "la").alias("before"))
+    return (edges.join(lu, "a").join(lv, "b").select(F.inline(F.array(own, root)))
+            .groupBy("id").agg(F.min("label").alias("label"), F.max("before").alias("before")))
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
@@ -46,26 +58,16 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     """
     shared_root(edges.sparkSession)
     e = _both_directions(edges).checkpoint()
-    ids = e.select(F.col("a").alias("id"))
-    if nodes is not None:
-        ids = ids.unionByName(nodes.select("id").filter(F.col("id").isNotNull()))
-    labels = ids.distinct().select("id", F.col("id").alias("label")).checkpoint()
+    labels = e.groupBy(F.col("a").alias("id")).agg(F.least("a", F.min("b")).alias("label")).checkpoint()
     while True:
-        lu = labels.select(F.col("id").alias("a"), F.col("label").alias("la"))
-        lv = labels.select(F.col("id").alias("b"), F.col("label").alias("lb"))
-        linked = e.join(lu, "a").join(lv, "b")
-        near = linked.groupBy(F.col("a").alias("id")).agg(F.min("lb").alias("near"))
-        hook = linked.groupBy(F.col("la").alias("id")).agg(F.min("lb").alias("hook"))
-        spread = (labels.join(near, "id", "left").join(hook, "id", "left")
-                  .select("id", F.least("label", "near", "hook").alias("label")))
-        jumped = _jump(spread).checkpoint()
-        changed = (jumped.alias("n").join(labels.alias("o"), "id")
-                   .filter(F.col("n.label") != F.col("o.label")))
-        done = changed.isEmpty()
-        labels = jumped
-        if done:
+        labels = _jump(_spread(e, labels)).checkpoint()
+        if labels.filter(F.col("label") != F.col("before")).isEmpty():
             break
-    return labels.select("id", F.col("label").alias("component"))
+    found = labels.select("id", F.col("label").alias("component"))
+    if nodes is None:
+        return found
+    alone = nodes.select("id").filter(F.col("id").isNotNull()).distinct().join(found, "id", "left_anti")
+    return found.unionByName(alone.select("id", F.col("id").alias("component")))
 
 
 def with_component_size(components: DataFrame) -> DataFrame:
