@@ -33,8 +33,6 @@ from conflictlake.sources.tables import read_table
 COUNTERS, SLICES = 1 << 19, 16
 #: 64-bit words in a set's parity sketch.
 SKETCH = 32
-#: Lists with more than one set that may be sent to every task (8 bytes each).
-LISTS = 2_000_000
 #: Documents whose sets a task holds in memory together.
 TASK_ROWS = 500
 
@@ -107,7 +105,8 @@ def _listings(size: int, similar: tuple[int, int], small: int, counts: np.ndarra
 
     For a subset ``shared`` is its size. For a shingle it is 0, and ``at`` is
     the shingle's place in its set, rarest first; the token holds how common
-    the shingle is in its high bits, so tokens sort by rarity.
+    the shingle is in its high bits, so tokens sort by rarity. A task lists
+    equal sets once.
     """
     level = np.minimum(255, 8 * np.log2(counts + 1.0)).astype(np.uint8)
 
@@ -119,6 +118,7 @@ def _listings(size: int, similar: tuple[int, int], small: int, counts: np.ndarra
             yield mix(whole - np.array(without, np.uint64)), len(s) - gone
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
         for batch in batches:
             members, sizes = shingle_sets(batch["data"], size)
             common = level[members & np.uint64(COUNTERS - 1)].astype(np.uint64)
@@ -126,6 +126,9 @@ def _listings(size: int, similar: tuple[int, int], small: int, counts: np.ndarra
             out, end = [], 0
             for n, key in zip(sizes.tolist(), _keys(members, sizes).tolist(), strict=True):
                 start, end = end, end + n
+                if key in seen:
+                    continue
+                seen.add(key)
                 spare = n - least_overlap(n, similar)
                 if 0 < n <= small:
                     out += [(t, key, n, shared) for t, shared in subsets(members[start:end], spare)]
@@ -191,7 +194,8 @@ def _grouped(docs: DataFrame, size: int, similar: tuple[int, int], id_col: str,
 
     several = (listed.groupBy("token").agg(F.min("key").alias("a"), F.max("key").alias("b"))
                .filter("a < b").select("token").checkpoint())
-    lists = listed.join(broadcast_if_small(several, LISTS), "token").distinct().checkpoint()
+    # Dealt anew after the join, so that adaptive execution may split a list that very many sets share.
+    lists = listed.join(several, "token").repartition("token", "key").distinct().checkpoint()
     leaders = lists.groupBy("token", "shared").agg(F.min(F.struct("at", "n", "key")).alias("m")).select(
         "token", "shared", "m.*")
     first = _verified(_pairs(leaders, lists, similar), rows, sets, size, similar)
