@@ -165,13 +165,14 @@ def _pairs(left: DataFrame, right: DataFrame, similar: tuple[int, int], where: C
 
 def similar_documents(docs: DataFrame, size: int = 5, similar: tuple[int, int] = (4, 5),
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each row's set size and group: (row_hash, id, n_shingles, component_id).
+    """Each row's set size and group: (row_hash, id, n_shingles, component_id, group_key).
 
     Two rows link when the Jaccard similarity of their sets of ``size``-word
     shingles is at least ``similar`` (a fraction). ``component_id`` is the
     smallest id that links reach. Rows without words link with nothing; rows
     without an id take part, and carry the smallest id of their group if there
-    is one. ``row_hash`` hashes the id and text.
+    is one. ``group_key`` tells groups apart even where ids are missing or used
+    again; rows without words have none. ``row_hash`` hashes the id and text.
     """
     shared_root(docs.sparkSession)
     with rows_per_batch(docs.sparkSession, TASK_ROWS):
@@ -218,10 +219,11 @@ def _grouped(docs: DataFrame, size: int, similar: tuple[int, int], id_col: str,
               .withColumn("component", F.coalesce("component", "key")).join(joined, "component", "left")
               .select("key", "low", F.coalesce("whole", "component").alias("component")).checkpoint())
     lowest = by_key.groupBy("component").agg(F.min("low").alias("lowest"))
-    named = by_key.join(lowest, "component").select(F.col("key").alias("k"), "lowest")
+    named = by_key.join(lowest, "component").select(
+        F.col("key").alias("k"), "lowest", F.col("component").alias("group_key"))
     return sets.join(named, (F.col("key") == F.col("k")) & (F.col("n") > 0), "left").select(
         "row_hash", "id", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("lowest")).otherwise(F.col("id")).alias("component_id"))
+        F.when(F.col("n") > 0, F.col("lowest")).otherwise(F.col("id")).alias("component_id"), "group_key")
 
 
 def _verified(pairs: DataFrame, rows: DataFrame, sets: DataFrame, size: int, similar: tuple[int, int]) -> DataFrame:
@@ -261,7 +263,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     Documents without words stay. Of rows that repeat an id and text, one stays.
     """
     found = similar_documents(docs).filter("n_shingles > 0").checkpoint()
-    first = found.groupBy("component_id").agg(F.min(F.struct("id", "row_hash")).alias("m")).select(
+    first = found.groupBy("group_key").agg(F.min(F.struct(F.isnull("id"), "id", "row_hash")).alias("m")).select(
         F.col("m.row_hash").alias("kept"))
     gone = found.join(first, F.col("row_hash") == F.col("kept"), "left_anti").select("row_hash").distinct()
     repeated = found.groupBy("row_hash").count().filter("count > 1").select("row_hash").checkpoint()

@@ -73,8 +73,16 @@ def test_similar_documents_match_all_pairs(docs, rows, size, a, b):
 
 def test_one_of_each_group_stays(docs):
     kept = similar.one_of_each(docs)
-    again = similar.similar_documents(kept).filter("n_shingles > 0").collect()
-    assert kept.columns == docs.columns and len({r["component_id"] for r in again}) == len(again)
+    before, again = ([r["group_key"] for r in similar.similar_documents(x).filter("n_shingles > 0").collect()]
+                     for x in (docs, kept))
+    assert kept.columns == docs.columns and len(set(before)) == len(set(again)) == len(again)
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    a, b, c, d = (sentence(random.Random(i), 30) for i in range(4))
+    texts = [(None, a), (None, b), (None, b), (7, c), (7, d), (None, c), (8, d + " more")]
+    kept = similar.one_of_each(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == sorted([(a, None), (b, None), (c, 7), (d, 7)])
 
 
 def test_repeated_bytes_match_brute_force(spark):
