@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from conflictlake.llm.common import text_of
 from conflictlake.session import shared_root
 
-#: Lines that introduce a quotation and belong to no one's text.
+#: Lines that may introduce a quotation.
 ATTRIBUTION = r"^\s*(On|Am|Le|El)\b.*:\s*$"
-#: Characters a single quoted line needs to name the message it comes from.
+#: Characters a single quoted line needs to name the message it comes from; a shorter one needs the next line too.
 LINE_CHARS = 40
 
 
@@ -32,25 +32,47 @@ def _normal(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
-def _passage(lines: Column, level: int) -> Column:
-    own = F.filter(lines, lambda x: (x["level"] == level) & ~x["line"].rlike(ATTRIBUTION))
-    return F.array_join(F.transform(own, lambda x: x["line"]), "\n")
+def _joined(lines: Column) -> Column:
+    return F.array_join(F.transform(lines, lambda x: x["line"]), "\n")
 
 
-def _names(own: Column, quoted: Column) -> Column:
-    """Hashes that can name a message, the surest first: with what it quotes, alone, by a line."""
-    whole = F.array(F.struct(F.lit(0).alias("rank"), F.xxhash64(F.lit(0), _normal(own), _normal(quoted)).alias("h")),
-                    F.struct(F.lit(1).alias("rank"), F.xxhash64(F.lit(1), _normal(own)).alias("h")))
-    lines = F.transform(F.filter(F.split(own, "\n"), lambda x: F.length(_normal(x)) >= LINE_CHARS),
-                        lambda x: F.struct(F.lit(2).alias("rank"), F.xxhash64(F.lit(2), _normal(x)).alias("h")))
-    return F.when(_normal(own) != "", F.concat(whole, lines))
+def _passages(rows: DataFrame) -> DataFrame:
+    """(id, level, h, rank): hashes that can name the passage at each quote level, the surest first.
+
+    A passage is named with what it quotes, alone, or by a line. Lines that may
+    introduce a quotation count only where there is nothing else, since
+    whoever quotes a message may cut what it quoted.
+    """
+    def at(level: Column) -> Column:
+        here = F.filter("lines", lambda x: x["level"] == level)
+        return F.coalesce(F.nullif(_normal(_joined(F.filter(here, lambda x: ~x["line"].rlike(ATTRIBUTION)))), F.lit("")),
+                          _normal(_joined(here)))
+
+    each = rows.select("id", "lines", F.explode(F.array_distinct(F.transform("lines", lambda x: x["level"]))).alias("level"))
+    said = each.select("id", "level", at(F.col("level")).alias("said"), at(F.col("level") + 1).alias("quoted"), F.filter(
+        F.transform(F.filter("lines", lambda x: (x["level"] == F.col("level")) & ~x["line"].rlike(ATTRIBUTION)),
+                    lambda x: _normal(x["line"])), lambda x: x != "").alias("line")).filter("said != ''")
+    pairs = F.arrays_zip("line", F.slice("line", 2, F.greatest(F.size("line"), F.lit(1))).alias("next"))
+    by_line = F.transform(pairs, lambda x: F.when(F.length(x["line"]) >= LINE_CHARS, F.xxhash64(F.lit(2), x["line"])).when(
+        x["next"].isNotNull(), F.xxhash64(F.lit(2), x["line"], x["next"])))
+    names = F.concat(F.array(F.struct(F.lit(0).alias("rank"), F.xxhash64(F.lit(0), "said", "quoted").alias("h")),
+                             F.struct(F.lit(1).alias("rank"), F.xxhash64(F.lit(1), "said").alias("h"))),
+                     F.transform(F.array_distinct(F.array_compact(by_line)),
+                                 lambda h: F.struct(F.lit(2).alias("rank"), h.alias("h"))))
+    return said.select("id", "level", F.explode(names).alias("n")).select("id", "level", "n.h", "n.rank")
+
+
+def _first_sources(passages: DataFrame) -> DataFrame:
+    """The quoted passages with ``source``: the earliest message that says the same."""
+    sources = passages.filter("level = 0").groupBy("h").agg(F.min("id").alias("source"))
+    return passages.filter("level > 0").join(sources, "h").filter("source < id").select("id", "level", "rank", "source")
 
 
 def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """Each message's place: (message_id, conversation_id, reply_to, turn, text).
 
-    Ids grow with time. A message answers the earliest one before it that its
-    first quoted passage names; ``conversation_id`` is the id at the start of
+    Ids grow with time. A message answers the one that its least deeply quoted
+    known passage comes from; of several that say the same, the earliest. ``conversation_id`` is the id at the start of
     that chain and ``turn`` the number of replies since, so ordering by
     conversation, turn and id puts every reply after what it answers. Messages
     that quote nothing known start a conversation. Rows without an id start
@@ -58,15 +80,10 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
     their place.
     """
     shared_root(messages.sparkSession)
-    parsed = (messages.select(F.col(id_col).alias("id"), quote_levels(text_of(text_col)).alias("lines"))
-              .select("id", *[_passage(F.col("lines"), i).alias(f"level{i}") for i in range(3)]))
-    known = parsed.filter("id is not null")
-    sources = (known.select("id", F.explode(_names(F.col("level0"), F.col("level1"))).alias("n"))
-               .groupBy("n.h").agg(F.min("id").alias("source")))
-    quoted = known.select("id", F.explode(_names(F.col("level1"), F.col("level2"))).alias("n")).select(
-        "id", "n.rank", "n.h")
-    replies = (quoted.join(sources, "h").filter(F.col("source") < F.col("id")).groupBy("id")
-               .agg(F.min(F.struct("rank", "source")).alias("m"))
+    parsed = messages.select(F.col(id_col).alias("id"), quote_levels(text_of(text_col)).alias("lines"))
+    # Of the sources that lines name, the one named by most of them.
+    replies = (_first_sources(_passages(parsed.filter("id is not null"))).groupBy("id", "level", "rank", "source").count()
+               .groupBy("id").agg(F.max(F.struct(-F.col("level"), -F.col("rank"), "count", "source")).alias("m"))
                .select("id", F.col("m.source").alias("reply_to")).checkpoint())
 
     # Each round doubles the steps taken towards the start of the conversation.
@@ -80,6 +97,7 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
         if joined.filter("moved").isEmpty():
             break
     place = above.join(replies, "id").withColumnRenamed("id", "i")
-    return parsed.join(place, F.col("id") == F.col("i"), "left").select(
+    own = _joined(F.filter("lines", lambda x: (x["level"] == 0) & ~x["line"].rlike(ATTRIBUTION)))
+    return parsed.select("id", own.alias("own")).join(place, F.col("id") == F.col("i"), "left").select(
         F.col("id").alias("message_id"), F.coalesce("top", "id").alias("conversation_id"), "reply_to",
-        F.coalesce("turn", F.lit(0)).alias("turn"), F.trim(F.regexp_replace("level0", r"^\s+|\s+$", "")).alias("text"))
+        F.coalesce("turn", F.lit(0)).alias("turn"), F.trim(F.regexp_replace("own", r"^\s+|\s+$", "")).alias("text"))

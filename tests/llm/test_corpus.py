@@ -181,6 +181,18 @@ def test_quoting_replies_form_conversations(spark):
                    4: (4, None, 0, "A new topic"), 5: (5, None, 0, ""), None: (None, None, 0, "lost")}
 
 
+def places(spark, messages):
+    found = quotes.conversations(spark.createDataFrame(messages, "message_id long, text string").repartition(3)).collect()
+    return {r["message_id"]: (r["conversation_id"], r["reply_to"], r["turn"]) for r in found}
+
+
+def test_deeper_and_trimmed_quotes_link(spark):
+    # Made-up mail: message 2 was never stored, and message 5 quotes two short lines of message 4.
+    messages = [(1, "Is the hall free?"), (3, "Good.\n> It is.\n>> Is the hall free?"), (4, "Two things:\nBring tea.\nBring cups.\nThanks"),
+                (5, "Will do.\n> Bring tea.\n> Bring cups."), (6, "Fine.\n> lost\n>> lost too\n>>> Will do.")]
+    assert places(spark, messages) == {1: (1, None, 0), 3: (1, 1, 1), 4: (4, None, 0), 5: (4, 4, 1), 6: (4, 5, 2)}
+
+
 def test_classifiers_on_held_out_documents(spark, sf001):
     lang = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     found = [r for r in language.document_languages(spark, sf001).collect() if r["held_out"]]
