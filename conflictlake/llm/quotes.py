@@ -9,6 +9,7 @@ and its turn, and the text is left without quotes.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from conflictlake.llm.common import text_of
@@ -62,17 +63,35 @@ def _passages(rows: DataFrame) -> DataFrame:
     return said.select("id", "level", F.explode(names).alias("n")).select("id", "level", "n.h", "n.rank")
 
 
-def _first_sources(passages: DataFrame) -> DataFrame:
-    """The quoted passages with ``source``: the earliest message that says the same."""
-    sources = passages.filter("level = 0").groupBy("h").agg(F.min("id").alias("source"))
-    return passages.filter("level > 0").join(sources, "h").filter("source < id").select("id", "level", "rank", "source")
+def _latest_sources(passages: DataFrame) -> DataFrame:
+    """The quoted passages with ``source``: the latest message before that says the same.
+
+    Messages and quotes of one hash are read in the order of their ids. They are
+    dealt out by ranges of hash and id, so a passage that very many messages
+    share is spread over tasks; each range then takes over the last message of
+    those before it.
+    """
+    source = F.when(F.col("level") == 0, F.col("id"))
+    dealt = (passages.repartitionByRange("h", "id").withColumn("range", F.spark_partition_id())
+             .withColumn("said_by", source).checkpoint())
+    # Only the first and last hash of a range can go on in another one.
+    ends = dealt.groupBy("range").agg(F.min("h").alias("a"), F.max("h").alias("b")).select(
+        F.explode(F.array("a", "b")).alias("h")).distinct()
+    before = W.partitionBy("h").orderBy("range").rowsBetween(W.unboundedPreceding, -1)
+    carried = (dealt.join(F.broadcast(ends), "h").groupBy("h", "range").agg(F.max("said_by").alias("last"))
+               .select("h", "range", F.max("last").over(before).alias("carried")).filter("carried is not null"))
+    so_far = W.partitionBy("range", "h").orderBy("id", F.col("level") == 0).rowsBetween(W.unboundedPreceding, 0)
+    return (dealt.withColumn("seen", F.last("said_by", True).over(so_far)).filter("level > 0")
+            .join(F.broadcast(carried), ["h", "range"], "left")
+            .select("id", "level", "rank", F.coalesce("seen", "carried").alias("source")).filter("source is not null"))
 
 
 def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """Each message's place: (message_id, conversation_id, reply_to, turn, text).
 
     Ids grow with time. A message answers the one that its least deeply quoted
-    known passage comes from; of several that say the same, the earliest. ``conversation_id`` is the id at the start of
+    known passage comes from; of several that say the same, the latest before
+    it. ``conversation_id`` is the id at the start of
     that chain and ``turn`` the number of replies since, so ordering by
     conversation, turn and id puts every reply after what it answers. Messages
     that quote nothing known start a conversation. Rows without an id start
@@ -82,7 +101,7 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
     shared_root(messages.sparkSession)
     parsed = messages.select(F.col(id_col).alias("id"), quote_levels(text_of(text_col)).alias("lines"))
     # Of the sources that lines name, the one named by most of them.
-    replies = (_first_sources(_passages(parsed.filter("id is not null"))).groupBy("id", "level", "rank", "source").count()
+    replies = (_latest_sources(_passages(parsed.filter("id is not null"))).groupBy("id", "level", "rank", "source").count()
                .groupBy("id").agg(F.max(F.struct(-F.col("level"), -F.col("rank"), "count", "source")).alias("m"))
                .select("id", F.col("m.source").alias("reply_to")).checkpoint())
 

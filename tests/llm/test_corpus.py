@@ -193,6 +193,12 @@ def test_deeper_and_trimmed_quotes_link(spark):
     assert places(spark, messages) == {1: (1, None, 0), 3: (1, 1, 1), 4: (4, None, 0), 5: (4, 4, 1), 6: (4, 5, 2)}
 
 
+def test_repeated_messages_link_to_the_latest_before(spark):
+    # Made-up mail: everyone says hello, and every hello gets an answer.
+    messages = [m for i in range(0, 600, 3) for m in ((i, "Hello"), (i + 1, f"Answer {i}\n> Hello"))]
+    assert places(spark, messages) == {k: v for i in range(0, 600, 3) for k, v in ((i, (i, None, 0)), (i + 1, (i, i, 1)))}
+
+
 def test_classifiers_on_held_out_documents(spark, sf001):
     lang = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     found = [r for r in language.document_languages(spark, sf001).collect() if r["held_out"]]
