@@ -37,6 +37,22 @@ def _joined(lines: Column) -> Column:
     return F.array_join(F.transform(lines, lambda x: x["line"]), "\n")
 
 
+def _own_text(rows: DataFrame) -> DataFrame:
+    """Add ``own``: the unquoted lines, without those that introduce a quotation.
+
+    Such a line is followed by a deeper quote; others that look like it are text.
+    """
+    filled = F.filter(F.transform("lines", lambda x, i: F.struct(i.alias("at"), x["level"].alias("level"), x["line"].alias("line"))),
+                      lambda x: (x["level"] > 0) | (F.trim(x["line"]) != ""))
+    follows = F.arrays_zip("filled", F.slice("filled", 2, F.greatest(F.size("filled"), F.lit(1))).alias("next"))
+    heads = F.filter("follows", lambda x: (x["filled"]["level"] == 0) & (x["next"]["level"] > 0)
+                     & x["filled"]["line"].rlike(ATTRIBUTION))
+    return (rows.withColumn("filled", filled).withColumn("follows", follows)
+            .withColumn("heads", F.transform(heads, lambda x: x["filled"]["at"]))
+            .withColumn("own", _joined(F.filter("lines", lambda x, i: (x["level"] == 0) & ~F.array_contains("heads", i))))
+            .drop("filled", "follows", "heads"))
+
+
 def _passages(rows: DataFrame) -> DataFrame:
     """(id, level, h, rank): hashes that can name the passage at each quote level, the surest first.
 
@@ -116,7 +132,6 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
         if joined.filter("moved").isEmpty():
             break
     place = above.join(replies, "id").withColumnRenamed("id", "i")
-    own = _joined(F.filter("lines", lambda x: (x["level"] == 0) & ~x["line"].rlike(ATTRIBUTION)))
-    return parsed.select("id", own.alias("own")).join(place, F.col("id") == F.col("i"), "left").select(
+    return _own_text(parsed).select("id", "own").join(place, F.col("id") == F.col("i"), "left").select(
         F.col("id").alias("message_id"), F.coalesce("top", "id").alias("conversation_id"), "reply_to",
         F.coalesce("turn", F.lit(0)).alias("turn"), F.trim(F.regexp_replace("own", r"^\s+|\s+$", "")).alias("text"))

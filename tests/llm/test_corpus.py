@@ -199,6 +199,13 @@ def test_repeated_messages_link_to_the_latest_before(spark):
     assert places(spark, messages) == {k: v for i in range(0, 600, 3) for k, v in ((i, (i, None, 0)), (i + 1, (i, i, 1)))}
 
 
+def test_only_lines_before_a_quote_are_dropped(spark):
+    # Made-up mail.
+    texts = ["On Linux, run:\nmake", "Le code suivant:\n\nx = 1\n> old", "Yes.\nOn Friday Ann wrote:\n\n> On Linux, run:", "El resultado es:"]
+    got = quotes.conversations(spark.createDataFrame(list(enumerate(texts)), "message_id int, text string")).collect()
+    assert [r["text"] for r in sorted(got)] == ["On Linux, run:\nmake", "Le code suivant:\n\nx = 1", "Yes.", "El resultado es:"]
+
+
 def test_classifiers_on_held_out_documents(spark, sf001):
     lang = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     found = [r for r in language.document_languages(spark, sf001).collect() if r["held_out"]]
