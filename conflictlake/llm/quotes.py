@@ -121,17 +121,15 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
                .groupBy("id").agg(F.max(F.struct(-F.col("level"), -F.col("rank"), "count", "source")).alias("m"))
                .select("id", F.col("m.source").alias("reply_to")).checkpoint())
 
-    # Each round doubles the steps taken towards the start of the conversation.
-    above = replies.select("id", F.col("reply_to").alias("top"), F.lit(1).alias("turn"))
-    while True:
-        more = above.select(F.col("id").alias("i"), F.col("top").alias("next"), F.col("turn").alias("steps"))
-        joined = above.join(more, F.col("top") == F.col("i"), "left").select(
+    # Each round doubles the steps taken towards the start of the conversation; who has arrived takes no more part.
+    above = replies.select("id", F.col("reply_to").alias("top"), F.lit(1).alias("turn"), F.lit(True).alias("moving"))
+    while not above.filter("moving").isEmpty():
+        more = above.select(F.col("id").alias("i"), F.col("top").alias("next"), F.col("turn").alias("steps"),
+                            F.col("moving").alias("on"))
+        above = above.filter("moving").join(more, F.col("top") == F.col("i"), "left").select(
             "id", F.coalesce("next", "top").alias("top"), (F.col("turn") + F.coalesce("steps", F.lit(0))).alias("turn"),
-            F.col("next").isNotNull().alias("moved")).checkpoint()
-        above = joined.drop("moved")
-        if joined.filter("moved").isEmpty():
-            break
-    place = above.join(replies, "id").withColumnRenamed("id", "i")
+            F.coalesce("on", F.lit(False)).alias("moving")).unionByName(above.filter("not moving")).checkpoint()
+    place = above.drop("moving").join(replies, "id").withColumnRenamed("id", "i")
     return _own_text(parsed).select("id", "own").join(place, F.col("id") == F.col("i"), "left").select(
         F.col("id").alias("message_id"), F.coalesce("top", "id").alias("conversation_id"), "reply_to",
         F.coalesce("turn", F.lit(0)).alias("turn"), F.trim(F.regexp_replace("own", r"^\s+|\s+$", "")).alias("text"))
