@@ -5,7 +5,8 @@ placeholders. Windows of template words are hashed and joined with those of
 the benchmark. Where enough windows of an item turn up in a document, the
 placeholders' values are compared: a question asked again with other values
 replaces each value by the same new one throughout, which chance matches of
-the template do not.
+the template do not. Windows that say the same word for word need no such
+check.
 """
 
 from __future__ import annotations
@@ -49,23 +50,43 @@ def placeholder(word: Column) -> Column:
             .when((code == 3) | word.isin("$", "€", "£", "¥", "%"), UNIT))
 
 
-def _hashes(template: Column) -> Column:
+def _said(words: Column) -> Column:
+    """The words without their marks."""
+    return F.transform(words, lambda x: F.translate(x, NAME + UNIT, ""))
+
+
+def _hashes(template: Column, size: Column | int = WINDOW) -> Column:
     """A hash for each window of the template; none if it is too short."""
-    each = F.transform(F.sequence(F.lit(1), F.size(template) - (WINDOW - 1)),
-                       lambda i: F.xxhash64(F.slice(template, i, WINDOW)))
-    return F.when(F.size(template) >= WINDOW, each).otherwise(F.array().cast("array<bigint>"))
+    each = F.transform(F.sequence(F.lit(1), F.size(template) - size + 1),
+                       lambda i: F.xxhash64(F.slice(template, i, size)))
+    return F.when(F.size(template) >= size, each).otherwise(F.array().cast("array<bigint>"))
 
 
 def _templates(rows: DataFrame, keep: list[str], text: str) -> DataFrame:
-    """``keep``, the marked words ``w`` and their template ``t``."""
+    """``keep``, the marked words ``w``, their template ``t``."""
     return rows.select(*keep, slot_words(text_of(text)).alias("w")).select(
         *keep, "w", F.transform("w", lambda x: F.coalesce(placeholder(x), x)).alias("t"))
 
 
 def _aligned(rows: DataFrame, keep: list[str], tag: str) -> DataFrame:
-    """One row for each window: its hash, place and words."""
+    """Rows for each window and form of template: its hash ``h``, the window's own ``of``, place and words."""
     return (rows.select(*keep, "w", F.posexplode(_hashes(F.col("t"))).alias(f"{tag}_at", "h"))
-            .select(*keep, "h", f"{tag}_at", F.slice("w", F.col(f"{tag}_at") + 1, WINDOW).alias(f"{tag}_words")))
+            .select(*keep, "w", f"{tag}_at", F.col("h").alias(f"{tag}_of"), "h")
+            .select(*keep, "h", f"{tag}_of", f"{tag}_at", F.slice("w", F.col(f"{tag}_at") + 1, WINDOW).alias(f"{tag}_words"),
+                    F.get("w", F.col(f"{tag}_at") + WINDOW).alias(f"{tag}_next")))
+
+
+def _slots(item_words: Column, item_next: Column, doc_words: Column) -> Column:
+    """The window's replaced values as (old, new).
+
+    Equal numbers of different things are different quantities, so a number
+    is named with the word after it.
+    """
+    after = F.concat(F.slice(item_words, 2, WINDOW - 1), F.array(F.coalesce(item_next, F.lit(""))))
+    each = F.zip_with(F.arrays_zip(item_words.alias("word"), after.alias("after")), doc_words, lambda x, y: F.struct(
+        F.when(placeholder(x["word"]) == "0", F.concat_ws(" ", x["word"], x["after"])).when(
+            placeholder(x["word"]).isNotNull(), x["word"]).alias("old"), F.translate(y, NAME + UNIT, "").alias("new")))
+    return F.filter(each, lambda x: x["old"].isNotNull())
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -83,32 +104,35 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
                            ["item"], "__t")
     plain = F.size(F.filter("item_words", lambda x: placeholder(x).isNull())) >= PLAIN_WORDS
     item_windows = _aligned(item_rows, ["item"], "item").filter(plain).checkpoint()
-    sizes = item_windows.groupBy("item").agg(F.count_distinct("h").alias("item_windows"))
-    lookup = item_windows.select("h", "item").distinct().join(sizes, "item").checkpoint()
+    sizes = item_windows.groupBy("item").agg(F.count_distinct("item_of").alias("item_windows"))
+    lookup = item_windows.select("h", "item_of", "item").distinct().join(sizes, "item").checkpoint()
 
     rows = docs.select(row_hash.alias("row_hash"), F.col(id_col).alias("id"), text_of(text_col).alias("__t"))
-    hashed = _templates(rows, ["row_hash"], "__t").select(
-        "row_hash", F.explode(F.array_distinct(_hashes(F.col("t")))).alias("h"))
+    hashed = _templates(rows, ["row_hash"], "__t").select("row_hash", F.explode(F.array_distinct(
+        _hashes(F.col("t")))).alias("h"))
     pairs = (hashed.join(broadcast_if_small(lookup), "h").groupBy("row_hash", "item")
-             .agg(F.count_distinct("h").alias("n"), F.first("item_windows").alias("item_windows"))
+             .agg(F.count_distinct("item_of").alias("n"), F.first("item_windows").alias("item_windows"))
              .filter(F.col("n") >= SHARE * F.col("item_windows")).drop("n").checkpoint())
 
     suspects = rows.join(broadcast_if_small(pairs.select("row_hash").distinct()), "row_hash", "left_semi")
+    # Windows of one copy lie at one distance from the item's; each copy has its own replacements.
+    copy = ["row_hash", "item", "shift"]
     found = (_aligned(_templates(suspects, ["row_hash", "id"], "__t"), ["row_hash", "id"], "doc")
              .join(broadcast_if_small(item_windows), "h")
-             .join(broadcast_if_small(pairs), ["row_hash", "item"]))
-    # Windows of one copy lie at one distance from the item's; each copy has its own replacements.
-    values = F.explode_outer(F.filter(F.arrays_zip("item_words", "doc_words"),
-                                      lambda x: placeholder(x["item_words"]).isNotNull()))
-    copies = (found.withColumn("shift", F.col("doc_at") - F.col("item_at")).withColumn("v", values)
-              .groupBy("row_hash", "id", "item", "shift").agg(
-                  F.count_distinct("h").alias("windows"), F.first("item_windows").alias("item_windows"),
-                  F.count_distinct("v.item_words").alias("old"), F.count_distinct("v").alias("replaced"),
-                  F.coalesce(F.max(F.col("v.item_words") != F.col("v.doc_words")), F.lit(False)).alias("reworded")))
-    return (copies.filter(F.col("replaced") == F.col("old")).groupBy("row_hash", "id", "item")
-            .agg(F.sum("windows").alias("windows"), F.first("item_windows").alias("item_windows"),
-                 F.max("reworded").alias("reworded"))
-            .filter(F.col("windows") >= SHARE * F.col("item_windows")))
+             .join(broadcast_if_small(pairs), ["row_hash", "item"])
+             .select(*copy[:2], (F.col("doc_at") - F.col("item_at")).alias("shift"), "id", "item_of", "item_windows",
+                     (_said(F.col("item_words")) != _said(F.col("doc_words"))).alias("reworded"),
+                     _slots(F.col("item_words"), F.col("item_next"), F.col("doc_words")).alias("slots")).checkpoint())
+    torn = (found.filter("reworded").select(*copy, F.explode("slots").alias("v")).groupBy(*copy, "v.old")
+            .agg(F.count_distinct("v.new").alias("n")).filter("n > 1").groupBy(*copy).agg(F.collect_set("old").alias("torn")))
+    holds = ~F.col("reworded") | F.col("torn").isNull() | ~F.arrays_overlap("slots.old", "torn")
+    return (found.join(torn, copy, "left").filter(holds).groupBy(*copy, "id")
+             .agg(F.count_distinct("item_of").alias("windows"), F.first("item_windows").alias("item_windows"),
+                  F.max("reworded").alias("reworded"))
+             .groupBy("row_hash", "id", "item")
+             .agg(F.sum("windows").alias("windows"), F.first("item_windows").alias("item_windows"),
+                  F.max("reworded").alias("reworded"))
+             .filter(F.col("windows") >= SHARE * F.col("item_windows")))
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -166,10 +166,22 @@ def test_reworded_questions_are_found_and_chance_is_not(spark):
     item = "If Anna buys 12 apples for 30 cents each and then Anna sells 12 of them, what does the trader earn today"
     other = item.replace("Anna", "Boris").replace("12", "45").replace("30", "70")
     mixed_up = item.replace("12", "45", 1).replace("Anna", "Boris", 1)
-    texts = [(1, "some words before. " + item), (2, "we ask: " + other), (3, "we ask: " + mixed_up), (4, "plain text " * 9), (5, None)]
+    texts = [(1, "some words before. " + item), (2, "we ask: " + other), (3, "we ask: " + mixed_up), (4, "plain text " * 9), (5, None),
+             (6, "we ask: " + other.replace("Boris sells", "Carl sells"))]
     leaks = decontaminate.benchmark_leaks(spark.createDataFrame(texts, "doc_id long, text string"),
                                           spark.createDataFrame([(7, item), (8, "too short"), (9, None)], "item_id long, text string"))
-    assert {(r["id"], r["item"], r["reworded"]) for r in leaks.collect()} == {(1, 7, False), (2, 7, True)}
+    assert {(r["id"], r["item"], r["reworded"]) for r in leaks.collect()} == {(1, 7, False), (2, 7, True), (3, 7, True)}
+
+
+def leaked(spark, item: str, *texts: str) -> list[int]:
+    found = decontaminate.benchmark_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"),
+                                          spark.createDataFrame([(1, item)], "item_id int, text string"))
+    return sorted(r["id"] for r in found.collect())
+
+
+def test_equal_numbers_may_be_replaced_differently(spark):
+    item = "In a small class there are 3 boys and 3 girls who all like to read, so how many children are there"
+    assert leaked(spark, item, item.replace("3 b", "4 b").replace("3 g", "5 g"), "nothing here") == [0]
 
 
 def test_quoting_replies_form_conversations(spark):
