@@ -63,15 +63,22 @@ def _hashes(template: Column, size: Column | int = WINDOW) -> Column:
 
 
 def _templates(rows: DataFrame, keep: list[str], text: str) -> DataFrame:
-    """``keep``, the marked words ``w``, their template ``t``."""
+    """``keep``, the marked words ``w``, their template ``t``, and ``named``, the template with names as words.
+
+    Names are known by their capitals, so a copy in other case agrees in ``named`` only.
+    """
     return rows.select(*keep, slot_words(text_of(text)).alias("w")).select(
-        *keep, "w", F.transform("w", lambda x: F.coalesce(placeholder(x), x)).alias("t"))
+        *keep, "w", F.transform("w", lambda x: F.coalesce(placeholder(x), x)).alias("t"),
+        F.transform("w", lambda x: F.when(F.ascii(x) == 2, F.substring(x, 2, 1 << 30)).otherwise(
+            F.coalesce(placeholder(x), x))).alias("named"))
 
 
 def _aligned(rows: DataFrame, keep: list[str], tag: str) -> DataFrame:
     """Rows for each window and form of template: its hash ``h``, the window's own ``of``, place and words."""
-    return (rows.select(*keep, "w", F.posexplode(_hashes(F.col("t"))).alias(f"{tag}_at", "h"))
-            .select(*keep, "w", f"{tag}_at", F.col("h").alias(f"{tag}_of"), "h")
+    both = F.arrays_zip(_hashes(F.col("t")).alias("a"), _hashes(F.col("named")).alias("b"))
+    return (rows.select(*keep, "w", F.posexplode(both).alias(f"{tag}_at", "x"))
+            .select(*keep, "w", f"{tag}_at", F.col("x.a").alias(f"{tag}_of"),
+                    F.explode(F.array_distinct(F.array("x.a", "x.b"))).alias("h"))
             .select(*keep, "h", f"{tag}_of", f"{tag}_at", F.slice("w", F.col(f"{tag}_at") + 1, WINDOW).alias(f"{tag}_words"),
                     F.get("w", F.col(f"{tag}_at") + WINDOW).alias(f"{tag}_next")))
 
@@ -109,7 +116,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
 
     rows = docs.select(row_hash.alias("row_hash"), F.col(id_col).alias("id"), text_of(text_col).alias("__t"))
     hashed = _templates(rows, ["row_hash"], "__t").select("row_hash", F.explode(F.array_distinct(
-        _hashes(F.col("t")))).alias("h"))
+        F.concat(_hashes(F.col("t")), _hashes(F.col("named"))))).alias("h"))
     pairs = (hashed.join(broadcast_if_small(lookup), "h").groupBy("row_hash", "item")
              .agg(F.count_distinct("item_of").alias("n"), F.first("item_windows").alias("item_windows"))
              .filter(F.col("n") >= SHARE * F.col("item_windows")).drop("n").checkpoint())

@@ -184,6 +184,11 @@ def test_equal_numbers_may_be_replaced_differently(spark):
     assert leaked(spark, item, item.replace("3 b", "4 b").replace("3 g", "5 g"), "nothing here") == [0]
 
 
+def test_copies_in_other_case_are_found(spark):
+    item = "If Anna buys 12 apples for 30 cents each and then Anna sells 12 of them, what does the trader earn today"
+    assert leaked(spark, item, item.lower(), item.upper(), item) == [0, 1, 2]
+
+
 def test_quoting_replies_form_conversations(spark):
     messages = [(1, "Shall we meet on Monday?"), (2, "Yes, gladly.\n\nOn Friday Ann wrote:\n> Shall we  meet on\n> Monday?"),
                 (3, "See you.\n> Yes, gladly.\n>> Shall we meet on Monday?"), (4, "> never sent\nA new topic"), (5, None), (None, "lost")]
