@@ -30,6 +30,8 @@ UNITS = ("km|m|cm|mm|miles?|feet|foot|ft|inch(?:es)?|yards?|kg|g|mg|grams?|kilog
          "l|ml|lit(?:er|re)s?|gallons?|hours?|hrs?|minutes?|mins?|seconds?|secs?|days?|weeks?|months?|years?|"
          "dollars?|cents?|euros?|percent|degrees?|mph|kmh")
 NAME, UNIT = "\u0002", "\u0003"
+#: Letters of scripts written without spaces (Thai, Lao, Burmese, Khmer, Japanese, Chinese); each counts as a word.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 
 
 def slot_words(text: Column) -> Column:
@@ -40,7 +42,7 @@ def slot_words(text: Column) -> Column:
     marked = F.regexp_replace(text, r"(?<=[\p{Ll}0-9,;] )(?=\p{Lu}\p{Ll})", NAME)
     marked = F.regexp_replace(marked, rf"(?<=[0-9] ?)(?=(?i:{UNITS})(?![\p{{L}}0-9]))", UNIT)
     return F.regexp_extract_all(F.lower(marked), F.lit(
-        rf"[0-9]+(?:[.,:/][0-9]+)*|[{NAME}{UNIT}]?\p{{L}}+|[$€£¥%]"), F.lit(0))
+        rf"[0-9]+(?:[.,:/][0-9]+)*|[\p{{L}}&&[{UNSPACED}]]\p{{M}}*|[{NAME}{UNIT}]?[\p{{L}}&&[^{UNSPACED}]]+|[$€£¥%]"), F.lit(0))
 
 
 def placeholder(word: Column) -> Column:
@@ -102,8 +104,9 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
 
     ``row_hash`` is the hash of the id and text, by which rows without an id or
     with a repeated one are told apart. ``reworded`` says that the item's
-    names, numbers or units were replaced. Items under ``WINDOW`` words and
-    missing texts match nothing.
+    names, numbers or units were replaced. Items too short for windows, or with
+    too few plain words in them, are found where all their words stand
+    together, as one window. Missing texts match nothing.
     """
     shared_root(docs.sparkSession)
     row_hash = F.xxhash64(F.col(id_col), text_of(text_col))
@@ -133,13 +136,28 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     torn = (found.filter("reworded").select(*copy, F.explode("slots").alias("v")).groupBy(*copy, "v.old")
             .agg(F.count_distinct("v.new").alias("n")).filter("n > 1").groupBy(*copy).agg(F.collect_set("old").alias("torn")))
     holds = ~F.col("reworded") | F.col("torn").isNull() | ~F.arrays_overlap("slots.old", "torn")
-    return (found.join(torn, copy, "left").filter(holds).groupBy(*copy, "id")
+    leaks = (found.join(torn, copy, "left").filter(holds).groupBy(*copy, "id")
              .agg(F.count_distinct("item_of").alias("windows"), F.first("item_windows").alias("item_windows"),
                   F.max("reworded").alias("reworded"))
              .groupBy("row_hash", "id", "item")
              .agg(F.sum("windows").alias("windows"), F.first("item_windows").alias("item_windows"),
                   F.max("reworded").alias("reworded"))
              .filter(F.col("windows") >= SHARE * F.col("item_windows")))
+    return _with_whole_items(leaks, rows, item_rows.join(sizes, "item", "left_anti"))
+
+
+def _with_whole_items(leaks: DataFrame, rows: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the documents that hold all words of one of these items together, values included."""
+    whole = items.select("item", _said(F.col("w")).alias("s")).filter("size(s) > 0").select(
+        "item", F.size("s").alias("n"), F.xxhash64("s").alias("h")).checkpoint()
+    lengths = [r["n"] for r in whole.select("n").distinct().collect()]
+    if not lengths:
+        return leaks
+    said = rows.select("row_hash", "id", _said(slot_words(F.col("__t"))).alias("s"))
+    runs = F.flatten(F.transform(F.array(*map(F.lit, lengths)), lambda n: _hashes(F.col("s"), n)))
+    held = said.select("row_hash", "id", F.explode(F.array_distinct(runs)).alias("h")).join(broadcast_if_small(whole), "h")
+    return leaks.unionByName(held.select("row_hash", "id", "item", F.lit(1).cast("long").alias("windows"),
+                                         F.lit(1).cast("long").alias("item_windows"), F.lit(False).alias("reworded")).distinct())
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:

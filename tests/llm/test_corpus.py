@@ -189,6 +189,12 @@ def test_copies_in_other_case_are_found(spark):
     assert leaked(spark, item, item.lower(), item.upper(), item) == [0, 1, 2]
 
 
+@pytest.mark.parametrize("item", ["What is the capital of France?", "What is 12 + 45 + 78 + 99 + 100 + 5 + 17?",
+                                  "小明有三个苹果。他又买了五个苹果。现在他一共有多少个苹果？"])
+def test_short_and_unspaced_items_are_found(spark, item):
+    assert leaked(spark, item, f"Quiz. {item} Answer below.", "What is the capital of Peru? 小明有三个梨。") == [0]
+
+
 def test_quoting_replies_form_conversations(spark):
     messages = [(1, "Shall we meet on Monday?"), (2, "Yes, gladly.\n\nOn Friday Ann wrote:\n> Shall we  meet on\n> Monday?"),
                 (3, "See you.\n> Yes, gladly.\n>> Shall we meet on Monday?"), (4, "> never sent\nA new topic"), (5, None), (None, "lost")]
