@@ -163,8 +163,8 @@ def _with_whole_items(leaks: DataFrame, rows: DataFrame, items: DataFrame) -> Da
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with their columns."""
     leaks = benchmark_leaks(docs, items).select("row_hash").distinct().checkpoint()
-    return (docs.withColumn("row_hash", F.xxhash64("doc_id", text_of("text")))
-            .join(broadcast_if_small(leaks), "row_hash", "left_anti").select(*docs.columns))
+    return (docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", text_of("text")).alias("row_hash"))
+            .join(broadcast_if_small(leaks), "row_hash", "left_anti").select("row.*"))
 
 
 def leaked_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -143,9 +143,9 @@ def mix(docs: DataFrame, volume: float = 1.5, cap: float = 2.0, weights: tuple[f
 def repeated_by_mix(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it, perhaps never."""
     shared_root(docs.sparkSession)
-    sized = docs.withColumn("__size", F.size(words(text_of("text"))).cast("long"))
-    mixed, _, _ = mix(sized, size="__size", fit_on=sized.select("source", "__size").checkpoint())
-    return mixed.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(*docs.columns)
+    sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", F.size(words(text_of("text"))).cast("long").alias("size"))
+    mixed, _, _ = mix(sized, fit_on=sized.select("source", "size").checkpoint())
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -267,11 +267,11 @@ def one_of_each(docs: DataFrame) -> DataFrame:
         F.col("m.row_hash").alias("kept"))
     gone = found.join(first, F.col("row_hash") == F.col("kept"), "left_anti").select("row_hash").distinct()
     repeated = found.groupBy("row_hash").count().filter("count > 1").select("row_hash").checkpoint()
-    left = docs.withColumn("row_hash", F.xxhash64("doc_id", text_of("text"))).join(
+    left = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", text_of("text")).alias("row_hash")).join(
         broadcast_if_small(gone.checkpoint()), "row_hash", "left_anti")
     again = broadcast_if_small(repeated)
     return (left.join(again, "row_hash", "left_anti").unionByName(
-        left.join(again, "row_hash", "left_semi").dropDuplicates(["row_hash"])).select(*docs.columns))
+        left.join(again, "row_hash", "left_semi").dropDuplicates(["row_hash"])).select("row.*"))
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -145,6 +145,14 @@ def test_mix_reaches_targets_and_caps(spark):
     assert all(abs(taken[s] - t) <= 0.01 * t + largest[s] for s, t in targets.items())
 
 
+def test_columns_of_any_name_keep_their_values(spark):
+    row = (1, "some words of a text", "a", 11, 12, 13, 14)
+    one = spark.createDataFrame([row], "doc_id long, text string, source string, row_hash int, copies int, size int, row int")
+    items = spark.createDataFrame([(1, "Which words are these?")], "item_id long, text string")
+    for kept in (mixing.repeated_by_mix(one), decontaminate.without_leaks(one, items), similar.one_of_each(one)):
+        assert kept.columns == one.columns and {tuple(r) for r in kept.collect()} == {row}
+
+
 def test_excess_of_full_sources_is_shared_again():
     got = mixing.capped_targets({"a": 10, "b": 100, None: 100}, {"a": 5, "b": 2, None: 1}, 240, 2)
     assert got == {"a": 20.0, "b": pytest.approx(440 / 3), None: pytest.approx(220 / 3)}
