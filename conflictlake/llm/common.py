@@ -7,8 +7,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from conflictlake.session import checkpointed
+
 #: Words are runs of characters other than the ASCII white space characters.
 WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
 
@@ -41,6 +44,27 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def in_order(rows: DataFrame, group: str, *keys: Column) -> DataFrame:
+    """Add each row's ``position`` from 0 in its group, sorted by the keys, and the group's ``size``.
+
+    The rows are cut into ranges of group and keys and sorted there, so a group
+    of any size spreads over many tasks; equal rows keep some order. ``group``
+    must not be null. Only one count for each range and group is joined back.
+    """
+    by = [F.col(group), *keys, F.col("__row")]
+    placed = checkpointed(
+        rows.withColumn("__row", F.monotonically_increasing_id()).repartitionByRange(*by)
+        .sortWithinPartitions(*by).drop("__row").withColumn("__at", F.monotonically_increasing_id()))
+    task = F.shiftright("__at", 33).alias("__task")
+    counts = placed.groupBy(group, task).agg(F.min("__at").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    whole = W.partitionBy(group)
+    starts = checkpointed(counts.select(
+        group, "__task", F.sum("__n").over(whole).alias("size"),
+        (F.sum("__n").over(whole.orderBy("__task")) - F.col("__n") - F.col("__first")).alias("__shift")))
+    return (placed.withColumn("__task", task).join(broadcast_if_small(starts), [group, "__task"])
+            .withColumn("position", F.col("__at") + F.col("__shift")).drop("__at", "__task", "__shift"))
+
+
 @contextmanager
 def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
     """Send Python tasks at most so many rows at once, for actions run inside.
