@@ -212,13 +212,14 @@ def check_rows(spark: SparkSession, folder: str, claim: str = "digest", height:
         F.col("name").alias("tree"), F.concat(F.lit("|").cast("binary"), "path").alias("path"))
     largest = rows.agg(F.coalesce(F.max("size"), F.lit(0))).first()[0]
     blocks = _with_paths(_levels(spark, f"{folder}/sources", largest, height), above, height)
-    id_type = rows.schema["id"].dataType.simpleString()
-    claimed = rows.select("tree", F.floor(F.col("position") / FAN**height).alias("block"), "position", "id", "digest",
+    claimed = rows.select("tree", F.floor(F.col("position") / FAN**height).alias("block"), "position",
+                          F.col("id").cast("string"), "digest",
                           *([] if claim == "digest" else [claim]))
     proved = claimed.groupBy("tree", "block").cogroup(blocks.groupBy("tree", "block")).applyInPandas(
         lambda leaves, block: _prove(leaves, block, claim, height),
-        f"id {id_type}, digest string, subroot string, root string, proof_sha256 string, folded_root string")
-    return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
+        "id string, digest string, subroot string, root string, proof_sha256 string, folded_root string")
+    return proved.withColumns({"id": F.col("id").cast(rows.schema["id"].dataType),
+                               "verified": F.col("folded_root") == F.col("root")})
 
 
 def document_proofs(spark: SparkSession, tables: str) -> DataFrame:

@@ -36,8 +36,9 @@ LEAST_WORDS = 20
 PERCENT = 10
 SEED = 2024
 
-#: Bytes of words: a-z and all beyond ASCII; A-Z is taken as a-z, the rest delimits.
-_LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+#: Bytes of words: 0-9, a-z and all beyond ASCII; A-Z is taken as a-z, the rest delimits.
+_LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
+                 for b in range(256))
 #: A word longer than this enters the automaton under a short name.
 _LONG = 64
 _END = b"|"

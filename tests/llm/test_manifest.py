@@ -74,7 +74,7 @@ def test_block_is_a_plain_tree():
 def test_proofs_equal_a_plain_tree(spark, tmp_path, height, monkeypatch):
     rows = [(i, f"s{i % 3}" if i % 11 else None, "en", i, f"Text {i} É") for i in range(330)]
     rows += [(1000 + i, "large", None, None, "Same Text" if i % 2 else None) for i in range(600)]
-    rows += [(None, "s1", "en", 3, "No id"), (None, "s1", "en", 3, "No id"), (7, "s1", "en", 3, "Id again"),
+    rows += [(None, "s1", "en", 3, "No id"), (None, "s1", "en", 3, "No id"), (7, "s1", "en", 3, "Id again"), (2**62 + 1, "s1", "en", 3, "High id"),
              (5000, "", "", 0, ""), (5001, "lone", "en", 1, "Long " * 100_000)]
     rows += [(6000 + i, f"source {i}", "en", 1, "A") for i in range(40)]
     folder = str(tmp_path / "tables")
