@@ -14,15 +14,16 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 from itertools import compress
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conflictlake.llm.common import broadcast_if_small, text_of
+from conflictlake.llm.common import text_of
 from conflictlake.session import checkpointed
 from conflictlake.sources.tables import read_table
 
@@ -34,10 +35,20 @@ LEAST_CHARS = 1
 _PLACE = "id string, text_hash long, lines int, place int"
 
 
-def line_keys(text: Column) -> Column:
-    """The keys of a text's lines: without white space around them, A-Z in lower case."""
-    low = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.transform(F.split(low, "\n"), lambda x: F.btrim(x, F.lit(" \t\n\x0b\f\r")))
+_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+
+
+def _line_digests(least_chars: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A row for each line: the digest of its key, which has A-Z in lower case and no white space around it."""
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for docs in batches:
+            for i, text_hash, text in docs.itertuples(index=False):
+                keys = [line.strip(b" \t\n\x0b\f\r") for line in text.encode().translate(_LOWER).split(b"\n")]
+                found = [(blake2b(key, digest_size=16).digest(), place) for place, key in enumerate(keys)
+                         if len(key) >= 4 * least_chars or len(key.decode()) >= least_chars]
+                key, place = zip(*found, strict=True) if found else ((), ())
+                yield pd.DataFrame({"key": key, "id": i, "text_hash": text_hash, "lines": len(keys), "place": place})
+    return digests
 
 
 def _spread_keys(rows: DataFrame) -> DataFrame:
@@ -94,11 +105,9 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     apart; rows that repeat both id and text count as one document. A missing
     text is one empty line.
     """
-    keys = line_keys(text_of(text_col))
-    lines = (docs.select(F.col(id_col).cast("string").alias("id"), F.xxhash64(text_of(text_col)).alias("text_hash"), keys.alias("keys"))
-             .select("id", "text_hash", F.size("keys").alias("lines"), F.posexplode("keys").alias("place", "line"))
-             .filter(F.char_length("line") >= least_chars)
-             .select(F.unhex(F.md5("line")).alias("key"), "id", "text_hash", "lines", "place"))
+    lines = (docs.select(F.col(id_col).cast("string").alias("id"), F.xxhash64(text_of(text_col)).alias("text_hash"),
+                         text_of(text_col).alias("text"))
+             .mapInPandas(_line_digests(least_chars), f"key binary, {_PLACE}"))
     order = ["key", "id", "text_hash"]
     rows = checkpointed(lines.repartitionByRange(*order).sortWithinPartitions(*order, "place"))
     known = rows.join(F.broadcast(_spread_keys(rows)), "key", "left")

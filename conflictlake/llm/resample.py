@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 from operator import itemgetter
 from zlib import crc32
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conflictlake.llm.common import in_order, text_of
-from conflictlake.llm.hashing import TOGETHER
+from conflictlake.session import checkpointed
 from conflictlake.sources.tables import read_table
 
 BUCKETS = 10_000
@@ -39,9 +40,10 @@ SEED = 2024
 #: Bytes of words: 0-9, a-z and all beyond ASCII; A-Z is taken as a-z, the rest delimits.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                  for b in range(256))
+#: Bytes of text scanned in one go.
+TOGETHER = 1 << 22
 #: A word longer than this enters the automaton under a short name.
 _LONG = 64
-_END = b"|"
 
 
 @lru_cache
@@ -69,11 +71,13 @@ def joined_sums(first: np.ndarray, second: np.ndarray, length: np.ndarray) -> np
     return first ^ second
 
 
-def _groups(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+def _groups(texts: Iterable[str | None]) -> Iterator[list[list[bytes]]]:
+    """The words of texts, in groups of about ``TOGETHER`` bytes."""
     group, length = [], 0
     for text in texts:
-        group.append((text or "").encode().translate(_LETTERS))
-        length += len(group[-1])
+        data = (text or "").encode().translate(_LETTERS)
+        group.append(data.split())
+        length += len(data)
         if length >= TOGETHER:
             yield group
             group, length = [], 0
@@ -81,57 +85,60 @@ def _groups(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
         yield group
 
 
-def _scan(group: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's checksum and length in order, and where each text's words end."""
-    text = b" ".join([b"", *[part for one in group for part in (*one.split(), _END)], b""])
-    distinct = sorted(set(text.split()) - {_END}, key=len)
+def _scan(group: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The checksum and length of each word, in order."""
+    words = [*chain.from_iterable(group)]
+    distinct = [*set(words)]
+    names = {word: b"#%d" % i for i, word in enumerate(distinct) if len(word) > _LONG}
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    automaton.add_word(f" {_END.decode()} ", 0)
-    names = {}
-    for i, word in enumerate(distinct, 1):
-        if len(word) > _LONG:
-            names[word] = b"#%d" % i
+    for i, word in enumerate(distinct):
         automaton.add_word(f" {names.get(word, word).decode('latin-1')} ", i)
-    automaton.make_automaton()
-    if names:
-        text = b" ".join([b"", *map(names.get, text.split(), text.split()), b""])
-    hits = np.fromiter(map(itemgetter(1), automaton.iter(text.decode("latin-1"))), np.int64)
-    ends = np.flatnonzero(hits == 0)
-    hits = hits[hits > 0] - 1
-    sums = np.fromiter(map(crc32, distinct), np.uint32, len(distinct))
-    lengths = np.fromiter(map(len, distinct), np.int64, len(distinct))
-    return sums[hits], lengths[hits], ends - np.arange(len(ends))
-
-
-def feature_buckets(texts: Iterable[str | None], longest: int = LONGEST,
-                    buckets: int = BUCKETS) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For texts by and by: the buckets of their runs, the text each belongs to, and the texts' words."""
+    text = b" ".join(map(names.get, words, words) if names else words)
+    if distinct:
+        automaton.make_automaton()
+    hits = np.fromiter(map(itemgetter(1), automaton.iter(f" {text.decode('latin-1')} ")) if distinct else (), np.int64)
+    return (np.fromiter(map(crc32, distinct), np.uint32, len(distinct))[hits],
+            np.fromiter(map(len, distinct), np.int64, len(distinct))[hits])
+
+
+def text_features(texts: Iterable[str | None], longest: int = LONGEST,
+                  buckets: int = BUCKETS) -> Iterator[tuple[int, np.ndarray]]:
+    """For each text, its number of words and the buckets of its runs."""
     for group in _groups(texts):
-        word, length, ends = _scan(group)
-        counts = np.diff(ends, prepend=0)
-        owner, left = np.repeat(np.arange(len(group)), counts), np.repeat(ends, counts) - np.arange(len(word))
-        runs, owners, sums = [word], [owner], word
+        word, length = _scan(group)
+        counts = np.fromiter(map(len, group), np.int64, len(group))
+        ends = np.cumsum(counts)
+        runs, sums = [word], word
         after = joined_sums(np.full(len(word), crc32(b" "), np.uint32), word, length) if longest > 1 else word
         for size in range(2, longest + 1):
             sums = joined_sums(sums[:-1], after[size - 1:], length[size - 1:] + 1) if len(sums) else sums
-            whole = left[:len(sums)] >= size
-            runs.append(sums[whole])
-            owners.append(owner[:len(sums)][whole])
-        yield np.concatenate(runs) % buckets, np.concatenate(owners), counts
+            runs.append(sums)
+        runs = [(r % buckets).astype(np.min_scalar_type(buckets - 1)) for r in runs]
+        for n, end in zip(counts.tolist(), ends.tolist(), strict=True):
+            yield n, np.concatenate([r[end - n:max(end - n, end - size)] for size, r in enumerate(runs)])
+
+
+def with_features(docs: DataFrame, text_col: str, longest: int = LONGEST, buckets: int = BUCKETS) -> DataFrame:
+    """The rows without their text but with ``n_words`` and ``features``, the packed buckets of all runs; written, so texts are scanned once."""
+    @F.pandas_udf("n_words long, features binary")
+    def scan(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(n, found.tobytes()) for n, found in text_features(texts, longest, buckets)],
+                            columns=["n_words", "features"])
+
+    return checkpointed(docs.withColumn("__scan", scan(text_of(text_col))).select("*", "__scan.*").drop("__scan", text_col))
 
 
-def bucket_counts(texts: DataFrame, text_col: str = "text", longest: int = LONGEST, buckets: int = BUCKETS) -> np.ndarray:
-    """How many runs of all texts fall into each bucket."""
+def bucket_counts(scanned: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
+    """How many runs of all scanned texts fall into each bucket."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(buckets, np.int64)
         for batch in batches:
-            for found, _, _ in feature_buckets(batch["text"], longest, buckets):
-                total += np.bincount(found, minlength=buckets)
+            for packed in batch["features"]:
+                total += np.bincount(np.frombuffer(packed, np.min_scalar_type(buckets - 1)), minlength=buckets)
         yield pd.DataFrame({"bucket": np.flatnonzero(total), "n": total[total > 0]})
 
-    rows = texts.select(text_of(text_col).alias("text")).mapInPandas(count, "bucket int, n long")
     out = np.zeros(buckets, np.int64)
-    for bucket, n in rows.groupBy("bucket").agg(F.sum("n")).collect():
+    for bucket, n in scanned.select("features").mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n")).collect():
         out[bucket] = n
     return out
 
@@ -158,21 +165,18 @@ def drawn_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id",
     Missing texts have no words, weigh nothing and are never drawn. Equal scores
     go by id, missing ids first. The driver holds one count for each bucket.
     """
-    gains = bucket_gains(bucket_counts(docs, text_col, longest, buckets),
-                         bucket_counts(target, target_text, longest, buckets))
-
-    @F.pandas_udf("n_words long, n_features long, weight long")
-    def weigh(texts: pd.Series) -> pd.DataFrame:
-        parts = [np.zeros((0, 3), np.int64)]
-        for found, owner, words in feature_buckets(texts, longest, buckets):
-            features = np.bincount(owner, minlength=len(words))
-            weight = np.bincount(owner, gains[found], len(words))
-            parts.append(np.stack([words, features, weight], 1).astype(np.int64))
-        return pd.DataFrame(np.concatenate(parts), columns=["n_words", "n_features", "weight"])
-
-    rows = docs.select(F.col(id_col).alias("id"), weigh(text_of(text_col)).alias("w")).select(
-        "id", "w.n_features", "w.weight", (F.col("w.weight") + chance(F.col("id"), seed)).alias("score"),
-        (F.col("w.n_words") >= least_words).cast("string").alias("eligible"))
+    scanned = with_features(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", longest, buckets)
+    wanted = with_features(target.select(target_text), target_text, longest, buckets)
+    gains = bucket_gains(bucket_counts(scanned, buckets), bucket_counts(wanted, buckets))
+
+    @F.pandas_udf("long")
+    def weigh(features: pd.Series) -> pd.Series:
+        return pd.Series([gains[np.frombuffer(x, np.min_scalar_type(buckets - 1))].sum() for x in features], dtype="int64")
+
+    rows = scanned.withColumn("weight", weigh("features")).select(
+        "id", F.floor(F.octet_length("features") / np.min_scalar_type(buckets - 1).itemsize).alias("n_features"), "weight",
+        (F.col("weight") + chance(F.col("id"), seed)).alias("score"),
+        (F.col("n_words") >= least_words).cast("string").alias("eligible"))
     placed = in_order(rows, "eligible", F.col("score").desc(), F.col("id"))
     drawn = (F.col("eligible") == "true") & (F.col("position") < F.floor(F.col("size") * percent / 100))
     return placed.select("id", "n_features", "weight", "score", F.when(drawn, F.col("position") + 1).alias("rank"))

@@ -29,14 +29,9 @@ TEXTS = ["The cat, the CAT; a dog!", None, "", "?!", "École Ünïcode 42 x7 你
 
 @pytest.mark.parametrize("longest", [1, 2, 4])
 def test_buckets_of_runs(longest):
-    found = [[] for _ in TEXTS]
-    first = 0
-    for buckets, owners, words in resample.feature_buckets(TEXTS, longest, 997):
-        for bucket, owner in zip(buckets.tolist(), owners.tolist(), strict=True):
-            found[first + owner].append(bucket)
-        first += len(words)
-    assert first == len(TEXTS)
-    assert [Counter(f) for f in found] == [Counter(plain_features(t, longest, 997)) for t in TEXTS]
+    found = [*resample.text_features(TEXTS, longest, 997)]
+    assert [n for n, _ in found] == [len(plain_features(t, 1, 997)) for t in TEXTS]
+    assert [Counter(f.tolist()) for _, f in found] == [Counter(plain_features(t, longest, 997)) for t in TEXTS]
 
 
 def test_joined_checksums():
