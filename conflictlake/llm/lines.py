@@ -33,6 +33,9 @@ LEAST_DOCUMENTS = 10
 LEAST_CHARS = 1
 
 _PLACE = "id string, text_hash long, lines int, place int"
+_LINE = ["key", "id", "text_hash", "lines", "place"]
+#: Lines handed on in one go.
+_ROWS = 50_000
 
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -41,13 +44,17 @@ _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuv
 def _line_digests(least_chars: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """A row for each line: the digest of its key, which has A-Z in lower case and no white space around it."""
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: list[tuple] = []
         for docs in batches:
             for i, text_hash, text in docs.itertuples(index=False):
                 keys = [line.strip(b" \t\n\x0b\f\r") for line in text.encode().translate(_LOWER).split(b"\n")]
-                found = [(blake2b(key, digest_size=16).digest(), place) for place, key in enumerate(keys)
-                         if len(key) >= 4 * least_chars or len(key.decode()) >= least_chars]
-                key, place = zip(*found, strict=True) if found else ((), ())
-                yield pd.DataFrame({"key": key, "id": i, "text_hash": text_hash, "lines": len(keys), "place": place})
+                found += [(blake2b(key, digest_size=16).digest(), i, text_hash, len(keys), place)
+                          for place, key in enumerate(keys)
+                          if len(key) >= 4 * least_chars or len(key.decode()) >= least_chars]
+                if len(found) >= _ROWS:
+                    yield pd.DataFrame(found, columns=_LINE)
+                    found = []
+        yield pd.DataFrame(found, columns=_LINE)
     return digests
 
 
