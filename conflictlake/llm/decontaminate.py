@@ -57,6 +57,12 @@ def _said(words: Column) -> Column:
     return F.transform(words, lambda x: F.translate(x, NAME + UNIT, ""))
 
 
+def _sentences(text: Column) -> Column:
+    """The words of each sentence or line that has any, without marks."""
+    parts = F.split(text, r"[.!?]+(?=\s|$)|[\u3002\uFF01\uFF1F\n]")
+    return F.filter(F.transform(parts, lambda x: _said(slot_words(x))), lambda x: F.size(x) > 0)
+
+
 def _hashes(template: Column, size: Column | int = WINDOW) -> Column:
     """A hash for each window of the template; none if it is too short."""
     each = F.transform(F.sequence(F.lit(1), F.size(template) - size + 1),
@@ -105,21 +111,23 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     ``row_hash`` is the hash of the id and text, by which rows without an id or
     with a repeated one are told apart. ``reworded`` says that the item's
     names, numbers or units were replaced. Items too short for windows, or with
-    too few plain words in them, are found where all their words stand
-    together, as one window. Missing texts match nothing.
+    too few plain words in them, are found where they are whole sentences or
+    lines of a document, as one window. Missing texts match nothing.
     """
     shared_root(docs.sparkSession)
     row_hash = F.xxhash64(F.col(id_col), text_of(text_col))
     item_rows = _templates(items.select(F.col(item_col).alias("item"), F.col(item_text).alias("__t")),
-                           ["item"], "__t")
+                           ["item", "__t"], "__t")
     plain = F.size(F.filter("item_words", lambda x: placeholder(x).isNull())) >= PLAIN_WORDS
     item_windows = _aligned(item_rows, ["item"], "item").filter(plain).checkpoint()
     sizes = item_windows.groupBy("item").agg(F.count_distinct("item_of").alias("item_windows"))
     lookup = item_windows.select("h", "item_of", "item").distinct().join(sizes, "item").checkpoint()
 
     rows = docs.select(row_hash.alias("row_hash"), F.col(id_col).alias("id"), text_of(text_col).alias("__t"))
+    # Most documents hold no names, so both forms of their template are the same.
+    other = F.when(F.col("t") != F.col("named"), _hashes(F.col("named"))).otherwise(F.array().cast("array<bigint>"))
     hashed = _templates(rows, ["row_hash"], "__t").select("row_hash", F.explode(F.array_distinct(
-        F.concat(_hashes(F.col("t")), _hashes(F.col("named"))))).alias("h"))
+        F.concat(_hashes(F.col("t")), other))).alias("h"))
     pairs = (hashed.join(broadcast_if_small(lookup), "h").groupBy("row_hash", "item")
              .agg(F.count_distinct("item_of").alias("n"), F.first("item_windows").alias("item_windows"))
              .filter(F.col("n") >= SHARE * F.col("item_windows")).drop("n").checkpoint())
@@ -136,26 +144,31 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     torn = (found.filter("reworded").select(*copy, F.explode("slots").alias("v")).groupBy(*copy, "v.old")
             .agg(F.count_distinct("v.new").alias("n")).filter("n > 1").groupBy(*copy).agg(F.collect_set("old").alias("torn")))
     holds = ~F.col("reworded") | F.col("torn").isNull() | ~F.arrays_overlap("slots.old", "torn")
-    leaks = (found.join(torn, copy, "left").filter(holds).groupBy(*copy, "id")
+    leaks = (found.join(torn, copy, "left").filter(holds).groupBy("row_hash", "id", "item")
              .agg(F.count_distinct("item_of").alias("windows"), F.first("item_windows").alias("item_windows"),
                   F.max("reworded").alias("reworded"))
-             .groupBy("row_hash", "id", "item")
-             .agg(F.sum("windows").alias("windows"), F.first("item_windows").alias("item_windows"),
-                  F.max("reworded").alias("reworded"))
              .filter(F.col("windows") >= SHARE * F.col("item_windows")))
     return _with_whole_items(leaks, rows, item_rows.join(sizes, "item", "left_anti"))
 
 
 def _with_whole_items(leaks: DataFrame, rows: DataFrame, items: DataFrame) -> DataFrame:
-    """Add the documents that hold all words of one of these items together, values included."""
-    whole = items.select("item", _said(F.col("w")).alias("s")).filter("size(s) > 0").select(
-        "item", F.size("s").alias("n"), F.xxhash64("s").alias("h")).checkpoint()
+    """Add the documents in which one of these items is a whole sentence or line, or several, values included."""
+    whole = items.select("item", _sentences(text_of("__t")).alias("s")).filter("size(s) > 0").select(
+        "item", F.size("s").alias("sentences"), F.size(F.flatten("s")).alias("n"),
+        F.xxhash64(F.flatten("s")).alias("h")).checkpoint()
     lengths = [r["n"] for r in whole.select("n").distinct().collect()]
     if not lengths:
         return leaks
     said = rows.select("row_hash", "id", _said(slot_words(F.col("__t"))).alias("s"))
     runs = F.flatten(F.transform(F.array(*map(F.lit, lengths)), lambda n: _hashes(F.col("s"), n)))
-    held = said.select("row_hash", "id", F.explode(F.array_distinct(runs)).alias("h")).join(broadcast_if_small(whole), "h")
+    near = (said.select("row_hash", F.explode(F.array_distinct(runs)).alias("h"))
+            .join(broadcast_if_small(whole), "h").groupBy("row_hash").agg(
+                F.collect_set(F.struct("item", "sentences", "h")).alias("near")).checkpoint())
+    # The words stand together; a document holds the item only if its sentences begin and end there too.
+    told = rows.join(broadcast_if_small(near), "row_hash").select("row_hash", "id", "near", _sentences(F.col("__t")).alias("s"))
+    is_whole = F.exists(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("s"))), lambda i: F.xxhash64(
+        F.flatten(F.slice("s", i, F.col("sentences")))) == F.col("h"))
+    held = told.select("row_hash", "id", "s", F.inline("near")).filter(is_whole)
     return leaks.unionByName(held.select("row_hash", "id", "item", F.lit(1).cast("long").alias("windows"),
                                          F.lit(1).cast("long").alias("item_windows"), F.lit(False).alias("reworded")).distinct())
 
