@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from conflictlake.functions.events import fatalities, iso_date
-from conflictlake.session import checkpointed
+from conflictlake.session import checkpointed, work_dir
 from conflictlake.functions.geo import great_circle_km, valid_location, within_box
 from conflictlake.operators import history as ops
 from conflictlake.operators.history import sum0
+from conflictlake.operators.places import busiest_spot, known_location, repair_locations
 from conflictlake.plans.sql import HISTORY_EVENTS, sql_fatalities, sql_iso_date
 from conflictlake.sources.tables import read_table
 
@@ -160,6 +161,24 @@ def events_near_point(spark: SparkSession, tables: str, latitude: float = 0.0,
                  F.min("_km").alias("nearest_km")))
 
 
+def events_near_point_default(spark: SparkSession, tables: str, radius_km: float = 50.0) -> DataFrame:
+    """Events and deaths per year around the busiest half-degree cell; 0/0 stands for an unknown place."""
+    ev = _with_fat(spark, tables, ["latitude", "longitude", "year"]).filter(known_location())
+    latitude, longitude = busiest_spot(ev) or (0.0, 0.0)
+    near = ev.filter(within_box(latitude, longitude, float(radius_km))).withColumn(
+        "_km", great_circle_km("latitude", "longitude", latitude, longitude))
+    return (near.filter(F.col("_km") <= float(radius_km)).groupBy("year")
+            .agg(_rows().alias("events"), F.sum("fatalities").alias("fatalities"), F.min("_km").alias("nearest_km")))
+
+
+def repair_event_locations(spark: SparkSession, tables: str, max_km: float = 100.0,
+                           output: str | None = None) -> DataFrame:
+    """The history with missing, placeholder and swapped coordinates repaired; written whole, returned in brief."""
+    output = output or f"{work_dir(spark, 'repaired_history')}/events"
+    repair_locations(ops.history_events(read_table(spark, tables, "ged_events")), max_km).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output).select("id", "latitude", "longitude", "repair")
+
+
 def event_fatality_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Exact median, 90th percentile and maximum of deaths per event, by type."""
     ev = _with_fat(spark, tables, ["type_of_violence"])
@@ -433,6 +452,32 @@ EVENTS_NEAR_POINT_SQL = (
     f"SELECT year, count(*) AS events, CAST(sum({_F}) AS BIGINT) AS fatalities, "
     f"min(km) AS nearest_km FROM (SELECT *, {_KM} AS km FROM {_H} WHERE {_VALID_LOC}) "
     "WHERE km <= 50 GROUP BY 1")
+_KNOWN = f"{_VALID_LOC} AND NOT (latitude = 0 AND longitude = 0)"
+
+
+def _km_sql(lat: str, lon: str, to_lat: str, to_lon: str) -> str:
+    return (f"2 * 6371.0088 * asin(least(1.0, sqrt(pow(sin(radians({to_lat} - {lat}) / 2), 2) + cos(radians({lat})) * "
+            f"cos(radians({to_lat})) * pow(sin(radians({to_lon} - {lon}) / 2), 2))))")
+
+
+EVENTS_NEAR_POINT_DEFAULT_SQL = (
+    f"WITH e AS (SELECT * FROM {_H} WHERE {_KNOWN}), top AS (SELECT (y + 0.5) / 2 AS lat, (x + 0.5) / 2 AS lon FROM "
+    "(SELECT least(floor(latitude * 2), 179) AS y, least(floor(longitude * 2), 359) AS x, count(*) AS n FROM e "
+    "GROUP BY 1, 2 ORDER BY n DESC, y, x LIMIT 1)) "
+    f"SELECT year, count(*) AS events, CAST(sum({_F}) AS BIGINT) AS fatalities, min(km) AS nearest_km FROM "
+    f"(SELECT e.*, {_km_sql('latitude', 'longitude', 'lat', 'lon')} AS km FROM e, top) WHERE km <= 50 GROUP BY 1")
+REPAIR_EVENT_LOCATIONS_SQL = (
+    f"WITH h AS (SELECT *, coalesce({_KNOWN}, false) AS ok FROM {_H}), "
+    "p AS (SELECT country_id, where_coordinates, median(latitude) AS la, median(longitude) AS lo FROM h "
+    "WHERE ok AND country_id IS NOT NULL AND where_coordinates IS NOT NULL GROUP BY 1, 2), "
+    f"d AS (SELECT h.*, la, lo, coalesce({_km_sql('latitude', 'longitude', 'la', 'lo')} <= 100, false) AS near, "
+    "coalesce(longitude BETWEEN -90 AND 90 AND latitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0) AND "
+    f"{_km_sql('longitude', 'latitude', 'la', 'lo')} <= 100, false) AS turned FROM h LEFT JOIN p USING (country_id, where_coordinates)), "
+    "r AS (SELECT *, CASE WHEN ok AND (near OR la IS NULL) THEN 'kept' WHEN turned THEN 'swapped' WHEN ok THEN 'doubtful' "
+    "WHEN la IS NOT NULL THEN 'placed' ELSE 'unknown' END AS repair FROM d) "
+    "SELECT id, CASE repair WHEN 'swapped' THEN longitude WHEN 'placed' THEN la WHEN 'unknown' THEN NULL ELSE latitude END "
+    "AS latitude, CASE repair WHEN 'swapped' THEN latitude WHEN 'placed' THEN lo WHEN 'unknown' THEN NULL ELSE longitude END "
+    "AS longitude, repair FROM r")
 EVENT_FATALITY_QUANTILES_SQL = (
     f"WITH c AS (SELECT type_of_violence AS t, {_F} AS f, count(*) AS n FROM {_H} GROUP BY 1, 2), "
     "cum AS (SELECT t, f, sum(n) OVER (PARTITION BY t ORDER BY f) AS cnt, "

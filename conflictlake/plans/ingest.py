@@ -2,7 +2,8 @@
 
 The history lake is partitioned by (api_version, page), the candidate lake by
 release. Landing uses dynamic partition overwrite, so a rerun replaces
-exactly the batches it writes and leaves every other batch intact; reads
+exactly the batches it writes and leaves every other batch intact; a record
+of each landing's pages hides those that a shorter release no longer has; reads
 give the partition columns an explicit text type so '22.10' or '23_1' come
 back as written. Completeness checks run before anything is written.
 """
@@ -28,7 +29,7 @@ from conflictlake.sources.release_fetch import FULL_YEAR_FILE
 from conflictlake.sources.release_files import (
     count_mismatches, parse_release_files, release_manifest as manifest_of,
 )
-from conflictlake.sources.tables import filter_versions, read_lake, read_table
+from conflictlake.sources.tables import filter_versions, read_lake, read_table, record_landing, valid_pages
 
 DEFAULT_RELEASE = "24.1"
 
@@ -67,13 +68,17 @@ def land_history(pages: DataFrame, lake: str, version: str = DEFAULT_RELEASE,
         # Each page's records come from one response, so they already sit in
         # one task: one file per page without a further shuffle.
         land_partitions(records, lake, ["api_version", "page"], rebalance=False)
+        record_landing(pages.sparkSession, lake, version, api.version_totals(parsed).first()["pages_planned"])
     finally:
         parsed.unpersist()
 
 
 def read_history_lake(spark: SparkSession, lake: str) -> DataFrame:
-    """The landed API rows of a history lake, partition values as text."""
-    return read_lake(spark, lake, LANDED_API_SCHEMA)
+    """The landed API rows of a history lake, partition values as text.
+
+    Pages that the last landing of their release no longer had are left out.
+    """
+    return valid_pages(read_lake(spark, lake, LANDED_API_SCHEMA), lake)
 
 
 def ingest_history(spark: SparkSession, tables: str, api_version: str = DEFAULT_RELEASE,
@@ -87,7 +92,7 @@ def ingest_history(spark: SparkSession, tables: str, api_version: str = DEFAULT_
 def landed_pages(spark: SparkSession, lake: str, version: str, plan: DataFrame) -> DataFrame:
     """Pages of ``version`` already in the lake with exactly their expected record count."""
     try:
-        rows = read_history_lake(spark, lake).filter(F.col("api_version") == version)
+        rows = read_lake(spark, lake, LANDED_API_SCHEMA).filter(F.col("api_version") == version)
     except AnalysisException:
         return plan.select("page").limit(0)
     counts = rows.groupBy("page").agg(F.count(F.lit(1)).alias("landed"))
@@ -108,6 +113,7 @@ def resume_history(pages: DataFrame, lake: str, version: str = DEFAULT_RELEASE)
     done = landed_pages(spark, lake, version, plan).persist()
     try:
         if not plan.isEmpty() and plan.join(done, "page", "left_anti").isEmpty():
+            record_landing(spark, lake, version, plan.count())
             return
         land_history(mine, lake, version, skip=done)
     finally:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,3 +56,34 @@ def filter_versions(df: DataFrame, versions: Sequence[str]) -> DataFrame:
     On a lake partitioned by api_version this prunes every other partition.
     """
     return df.filter(F.col("api_version").isin(*list(versions)))
+
+
+def _landings(spark: SparkSession, root: str) -> dict[str, int]:
+    """Pages of each api_version after its last complete landing, from the lake's own record."""
+    try:
+        record = spark.read.parquet(f"{root.rstrip('/')}/_landings")
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return {}
+        raise
+    last = record.groupBy("api_version").agg(F.max_by("pages", "landed_at").alias("pages"))
+    return {r["api_version"]: r["pages"] for r in last.collect()}
+
+
+def record_landing(spark: SparkSession, root: str, version: str, pages: int) -> None:
+    """Note that the release ``version`` in the lake ``root`` now consists of its first ``pages`` pages."""
+    if _landings(spark, root).get(version) != pages:
+        (spark.range(1, numPartitions=1).select(F.lit(version).alias("api_version"), F.lit(pages).cast("bigint").alias("pages"),
+                                                F.current_timestamp().alias("landed_at"))
+         .write.mode("append").parquet(f"{root.rstrip('/')}/_landings"))
+
+
+def valid_pages(rows: DataFrame, root: str) -> DataFrame:
+    """The rows of a lake without pages that a later, shorter landing of their release no longer has.
+
+    Such pages stay in storage; the condition prunes their partitions. A
+    release without a record keeps all its pages.
+    """
+    for version, pages in _landings(rows.sparkSession, root).items():
+        rows = rows.filter(~(F.col("api_version").eqNullSafe(version) & (F.col("page") >= pages)))
+    return rows

@@ -128,3 +128,14 @@ def test_resume_without_any_response_fails(spark, scratch):
     pages = spark.createDataFrame([(1,) + r for r in rows], API_PAGE_SCHEMA)
     with pytest.raises(ValueError, match="no successful response"):
         resume_history(pages, f"{scratch}/lake", "24.1")
+
+
+def test_a_shorter_release_replaces_a_longer_one(spark, scratch):
+    land_history(_pages(spark, 30, 10, version="23.1"), scratch, "23.1")
+    land_history(_pages(spark, 25, 10), scratch)
+    land_history(_pages(spark, 15, 10), scratch)
+    rows = read_history_lake(spark, scratch)
+    counts = {r["api_version"]: r["count"] for r in rows.groupBy("api_version").count().collect()}
+    assert counts == {"23.1": 30, "24.1": 15}
+    resume_history(_pages(spark, 28, 10), scratch)
+    assert read_history_lake(spark, scratch).filter("api_version = '24.1'").count() == 28
