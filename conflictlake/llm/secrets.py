@@ -24,8 +24,8 @@ RULES = [
     ("access", r"(AKIA[A-Z0-9]+)", 18),
     ("hex", r"([0-9a-f]+)", 16),
 ]
-#: Texts without a match of these have no finding of the kind.
-HINTS = {"assign": RULES[0][1], "access": r"AKIA[A-Z0-9]{14}", "hex": r"[0-9a-f]{16}"}
+#: Texts without a match of these have no finding under the rule; other rules look for their own pattern.
+HINTS = {RULES[1]: r"AKIA[A-Z0-9]{14}", RULES[2]: r"[0-9a-f]{16}"}
 FINDINGS = "array<struct<start:bigint,kind:int,end:bigint>>"
 
 
@@ -62,8 +62,8 @@ def find_secrets(text: Column, rules: list[tuple[str, str, int]] = RULES) -> Col
     """
     none = F.array().cast(FINDINGS)
     return F.array_sort(F.concat(*[
-        F.when(text.rlike(HINTS.get(kind, pattern)), _spans(text, i, pattern, least)).otherwise(none)
-        for i, (kind, pattern, least) in enumerate(rules)]))
+        F.when(text.rlike(HINTS.get(rule, rule[1])), _spans(text, i, *rule[1:])).otherwise(none)
+        for i, rule in enumerate(rules)]))
 
 
 def _read_ledger(spark: SparkSession, ledger: str, version: str) -> DataFrame | None:

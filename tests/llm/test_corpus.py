@@ -266,3 +266,9 @@ def test_empty_tables(spark, empty, scratch):
     assert quotes.conversations(empty, "doc_id").count() == 0
     assert language.prototypes(empty) == {}
     assert empty.select(language.predict_language(empty["text"], {})).count() == 0
+
+
+def test_other_rules_of_a_known_kind_find_shorter_values(spark):
+    # The value is made up for the test.
+    found = spark.range(1).select(secrets.find_secrets(F.lit("id deadbeef99"), [("hex", r"([0-9a-f]+)", 8)]).alias("f"))
+    assert [tuple(x) for x in found.first()["f"]] == [(3, 0, 13)]
