@@ -319,7 +319,7 @@ PAGED_API_SCAN_SQL = (
 FETCH_ATTEMPT_SUMMARY_SQL = (
     f"WITH a AS ({_OK_ATTEMPTS}), plan AS ({_PLAN}), "
     "p AS (SELECT api_version, page, count(*) AS n, count(*) FILTER (WHERE ok) AS s, "
-    "count(*) FILTER (WHERE NOT ok) AS f, count(*) FILTER (WHERE NOT ok AND status = 200) AS c, "
+    "count(*) FILTER (WHERE NOT ok) AS f, count(*) FILTER (WHERE NOT ok AND status = 200 AND NOT coalesce(json_valid(body), false)) AS c, "
     "min(attempt) FILTER (WHERE NOT ok) AS ff, max(attempt) FILTER (WHERE ok) AS ls "
     "FROM a GROUP BY 1, 2), "
     "j AS (SELECT coalesce(p.api_version, plan.api_version) AS api_version, p.*, "

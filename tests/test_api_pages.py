@@ -60,14 +60,15 @@ def test_failed_cut_off_and_repeated_attempts(spark):
         ("24.1", 1, size, 3, T0, 429, "u", None),
         ("24.1", 2, size, 0, T0, 200, "u", full[:40]),
         ("24.1", 5, size, 1, T0, 200, "u", _body(7, [])),
+        ("24.1", 2, size, 4, T0, 200, "u", '{"message": "try later"}'),
     ]
     df = _pages(spark, 7, size, extra=extra)
     scan = {r["page"]: r for r in api.paged_api_scan(df).collect()}
     assert scan[0]["attempts"] == 2 and scan[0]["complete"]
-    assert scan[2]["attempts"] == 2 and scan[2]["records"] == 1 and scan[2]["expected"] == 1
+    assert scan[2]["attempts"] == 3 and scan[2]["records"] == 1 and scan[2]["expected"] == 1
     assert scan[5]["expected"] == 0 and scan[5]["records"] == 0 and scan[5]["complete"]
     summary = api.fetch_attempt_summary(df).first()
-    assert summary["attempts"] == 8 and summary["failed_attempts"] == 3
+    assert summary["attempts"] == 9 and summary["failed_attempts"] == 4
     assert summary["cut_off"] == 1 and summary["pages_planned"] == 3
     assert summary["pages_ok"] == 3 and summary["refetched_pages"] == 1
     assert summary["retried_pages"] == 1
