@@ -159,3 +159,20 @@ def test_busiest_spot_breaks_ties_to_the_south_west(spark):
     assert places.busiest_spot(events) == (-9.75, 4.75)
     assert places.busiest_spot(events.filter("latitude = 90")) == (89.75, 179.75)
     assert places.busiest_spot(events.limit(0)) is None
+
+
+def test_schema_comes_from_every_page(spark, scratch):
+    records = [[{"id": 1, "Code": "7", "part": "2", "flag": True, "size": 1, "mixed": 1, "none": None, "list": [1]},
+                {"id": 2, "Code": "8", "part": 3, "flag": False, "size": 2.5, "mixed": "x", "code": 1, "big": 2**70}],
+               [{"id": 3, "rare": "only here", "flag": None, "size": "1e3", "part": "4"}]]
+    pages = _pages(spark, 3, 2).withColumn("body", F.element_at(F.array(*[F.lit(_body(3, r)) for r in records]), (F.col("page") + 1).cast("int")))
+    pages.write.parquet(f"{scratch}/api_pages.parquet")
+    fields = updates.infer_release_schema(spark, scratch, output=f"{scratch}/landed")
+    assert fields.columns == ["field", "type", "records", "filled", "pages"]
+    assert {r[0]: tuple(r[1:]) for r in fields.collect()} == {
+        "id": ("bigint", 3, 3, 2), "Code": ("string", 2, 2, 1), "part": ("bigint", 3, 3, 2), "flag": ("boolean", 3, 2, 2),
+        "size": ("double", 3, 3, 2), "mixed": ("string", 2, 2, 1), "none": ("string", 1, 0, 1), "list": ("string", 1, 1, 1),
+        "code": ("bigint", 1, 1, 1), "big": ("double", 1, 1, 1), "rare": ("string", 1, 1, 1)}
+    landed = {r["id"]: r for r in spark.read.parquet(f"{scratch}/landed").collect()}
+    assert len(landed) == 3 and landed[3]["rare"] == "only here" and landed[3]["size"] == 1000.0 and landed[1]["part"] == 2
+    assert landed[2]["Code"] == "8" and landed[2]["code_2"] == 1 and landed[3]["page"] == 1
