@@ -18,6 +18,7 @@ from conflictlake.functions.geo import great_circle_km, valid_location, within_b
 from conflictlake.operators import history as ops
 from conflictlake.operators.history import sum0
 from conflictlake.operators.places import busiest_spot, known_location, repair_locations
+from conflictlake.operators.risk import yearly_risk
 from conflictlake.plans.sql import HISTORY_EVENTS, sql_fatalities, sql_iso_date
 from conflictlake.sources.tables import read_table
 
@@ -179,6 +180,20 @@ def repair_event_locations(spark: SparkSession, tables: str, max_km: float = 100
     return spark.read.parquet(output).select("id", "latitude", "longitude", "repair")
 
 
+def cell_violence_risk(spark: SparkSession, tables: str, year: int | None = None) -> DataFrame:
+    """Per grid cell with earlier events, the risk of an event in ``year`` and whether there was one.
+
+    The default is the year before the history's latest, which may be incomplete.
+    """
+    active = checkpointed(_events(spark, tables, ["priogrid_gid", "year"]).dropna().distinct())
+    if year is None:
+        year = (active.agg(F.max("year")).first()[0] or 1) - 1
+    now = active.filter(F.col("year") == year).select("priogrid_gid", F.lit(True).alias("hit"))
+    happened = F.lit(None).cast("boolean") if now.isEmpty() else F.coalesce("hit", F.lit(False))
+    return (yearly_risk(active, "priogrid_gid", year).join(now, "priogrid_gid", "left")
+            .select("priogrid_gid", "risk", happened.alias("happened")))
+
+
 def event_fatality_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Exact median, 90th percentile and maximum of deaths per event, by type."""
     ev = _with_fat(spark, tables, ["type_of_violence"])
