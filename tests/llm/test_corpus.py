@@ -132,6 +132,41 @@ def test_shards_are_even_and_gapless(docs, rows):
     assert max(size.values()) - min(size.values()) <= 2 * max(len((r[1] or "").encode()) + 8 for r in rows)
 
 
+def test_equal_texts_share_a_shard_unless_it_is_too_small(spark):
+    copies = {"a" * 92: 60, "b" * 92: 25, "c" * 42: 30, "d" * 192: 4, "e" * 92: 3}
+    texts = [t for t, n in copies.items() for _ in range(n)] + [f"text {i} " + "x" * (i % 90) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = shards.shard_by_size(docs, 10).collect()
+    size, slots, homes = Counter(), defaultdict(list), defaultdict(set)
+    for r in got:
+        size[r["shard"]] += len(r["text"]) + 8
+        slots[r["shard"]].append(r["slot"])
+        homes[r["text"]].add(r["shard"])
+    share = sum(size.values()) / 10
+    assert len(got) == len(texts) and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert 60 * 100 > share > 25 * 100
+    assert {t for t, h in homes.items() if len(h) > 1} == {"a" * 92} and len(homes["a" * 92]) == 2
+    assert max(size.values()) < 1.1 * share and min(size.values()) > 0.9 * share
+
+
+def test_stretches_cover_every_byte_once():
+    rnd = random.Random(3)
+    for _ in range(300):
+        at, large = 0, []
+        for _ in range(rnd.randint(0, 6)):
+            at += rnd.choice([0, rnd.randint(1, 500)])
+            large.append((at, rnd.randint(1, 9), rnd.randint(8, 90)))
+            at += large[-1][1] * large[-1][2]
+        total, n = at + rnd.randint(1, 300), rnd.randint(1, 9)
+        pieces = shards.stretches(large, total, n)
+        assert pieces[0][0] == 0 and len({start for start, _ in pieces}) == len(pieces)
+        assert all(0 <= shard < n for _, shard in pieces)
+        size = Counter()
+        for (start, shard), (end, _) in zip(pieces, [*pieces[1:], (total, 0)], strict=True):
+            size[shard] += end - start
+        assert max(size.values()) <= total / n + max([s for _, _, s in large], default=0) + 1
+
+
 def test_mix_reaches_targets_and_caps(spark):
     rnd = random.Random(1)
     data = [(i, rnd.choice(["a", "b", "c", None]), int(rnd.paretovariate(1.3) * 20)) for i in range(4000)]
