@@ -2,9 +2,9 @@
 
 Besides two fixed base rules, a document is judged against others of its
 language and source: quantile sketches summarise each measure there, and a
-document far beyond the usual spread goes. Sketches merge, so a source with
-few documents borrows those of its whole language, and a language with few
-those of the corpus.
+document far beyond the usual spread goes. Sketches merge, so the fewer
+documents a source has, the more its limits lean on those of its whole
+language, and those of a language on the corpus.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conflictlake.llm.common import text_of, words
+from conflictlake.llm.common import broadcast_if_small, text_of, words
 from conflictlake.session import shared_root
 from conflictlake.sources.tables import read_table
 
@@ -26,7 +26,7 @@ MEASURES = {
     "word_length": ("word_chars / n_words", 6.0, 1.0),
     "repeated_line_share": ("n_dup_lines / n_words", 6.0, 0.05),
 }
-#: Documents a group needs for thresholds of its own.
+#: Documents at which a group's own limits weigh as much as those it leans on.
 GROUP_ROWS = 200
 SKETCH_K = 1000
 
@@ -75,8 +75,9 @@ def base_failed() -> Column:
 def group_limits(measured: DataFrame, by: list[str]) -> DataFrame:
     """Upper limits of each measure for every group of the ``by`` columns.
 
-    Groups under ``GROUP_ROWS`` documents use the merged sketches of their
-    first column alone, and failing that of all documents.
+    A group's own limits are averaged with those from the merged sketches of
+    its first column, and these with those of all documents. A group of n
+    documents weighs n against ``GROUP_ROWS``, so limits change smoothly.
     """
     fit = measured.filter(~F.col("base_failed"))
     names = list(MEASURES)
@@ -93,11 +94,14 @@ def group_limits(measured: DataFrame, by: list[str]) -> DataFrame:
             .join(F.broadcast(every)))
 
     def limit(m: str) -> Column:
-        sketch = (F.when(F.col("n") >= GROUP_ROWS, F.col(m))
-                  .when(F.col("n_first") >= GROUP_ROWS, F.col(f"{m}_first"))
-                  .otherwise(F.col(f"{m}_every")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return high + MEASURES[m][1] * (high - low) + MEASURES[m][2]
+        def alone(sketch: str) -> Column:
+            low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+            return high + MEASURES[m][1] * (high - low) + MEASURES[m][2]
+
+        def leaning(n: str, own_limit: Column, wider: Column) -> Column:
+            return (F.col(n) * own_limit + GROUP_ROWS * wider) / (F.col(n) + GROUP_ROWS)
+
+        return leaning("n", alone(m), leaning("n_first", alone(f"{m}_first"), alone(f"{m}_every")))
 
     return wide.select(*[F.col(c).alias(f"__{c}") for c in by], *[limit(m).alias(f"max_{m}") for m in names])
 
@@ -110,7 +114,7 @@ def judge(measured: DataFrame, by: list[str]) -> DataFrame:
     """
     shared_root(measured.sparkSession)
     rows = measured.withColumn("base_failed", base_failed()).checkpoint()
-    limits = group_limits(rows, by)
+    limits = broadcast_if_small(group_limits(rows, by).checkpoint())
     same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in by]
     inside = F.lit(True)
     for name, (value, _, _) in MEASURES.items():

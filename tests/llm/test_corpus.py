@@ -121,6 +121,17 @@ def test_rule_counts_match_brute_force(docs, rows):
     assert not any(r["kept"] and r["base_failed"] for r in got)
 
 
+def test_limits_change_smoothly_with_the_size_of_a_group(spark):
+    def limit(n: int) -> float:
+        data = [("en", "big", 100, 400 + i % 100) for i in range(2000)] + [("en", "own", 100, 900 + i % 10) for i in range(n)]
+        measured = spark.createDataFrame(data, "lang string, source string, n_words long, word_chars long").selectExpr(
+            "*", "0L AS n_symbols", "0L AS n_dup_lines", "false AS base_failed")
+        return rules.group_limits(measured, ["lang", "source"]).filter("__source = 'own'").first()["max_word_length"]
+
+    few, below, above, many = (limit(n) for n in (2, 199, 201, 20000))
+    assert abs(below - above) < 0.02 and few < below < above < many
+
+
 def test_shards_are_even_and_gapless(docs, rows):
     got = shards.shard_by_size(docs, 4).collect()
     slots = defaultdict(list)
