@@ -41,12 +41,12 @@ def cast_to_schema(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fill_missing_columns(spark: SparkSession, tables: str) -> DataFrame:
-    """The history columns the candidates lack, as typed NULLs, one row per candidate row."""
+    """The candidates, with each history column that they lack added as a typed NULL."""
     ged = read_table(spark, tables, "ged_events")
     cand = read_table(spark, tables, "candidate_events")
     have = fields_by_lower_name(cand.schema)
     missing = [f for f in ged.schema.fields if f.name.lower() not in have]
-    return cand.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
+    return cand.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
 
 
 def align_columns(spark: SparkSession, tables: str) -> DataFrame:
@@ -122,7 +122,7 @@ CAST_TO_SCHEMA_SQL = ("SELECT " + ", ".join(
     item for _, item, missing in conformed_parts(CANDIDATE_SPELLING) if not missing)
     + " FROM candidate_events")
 FILL_MISSING_COLUMNS_SQL = ("SELECT " + ", ".join(
-    item for _, item, missing in conformed_parts(CANDIDATE_SPELLING) if missing)
+    ["*", *(item for _, item, missing in conformed_parts(CANDIDATE_SPELLING) if missing)])
     + " FROM candidate_events")
 ALIGN_COLUMNS_SQL = CONFORMED_CANDIDATES
 PROJECT_HISTORY_EVENTS_SQL = f"SELECT {', '.join(EVENT_COLUMNS)} FROM ged_events"
