@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from conflictlake.schema import DEATHS, VIOLENCE_LABELS
 
+#: Column of stored row digests; a frame that has it holds every row once.
+ROW_DIGEST = "row_digest"
+
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 

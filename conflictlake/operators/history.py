@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from conflictlake.functions.events import fatalities, row_digest
+from conflictlake.functions.events import ROW_DIGEST, fatalities, row_digest
 
 HISTORY_VERSION = "22.1"
 
@@ -25,9 +25,13 @@ def history_events(ged: DataFrame, columns: Sequence[str] | None = None,
     Two rows are repeats only when equal in every column, so the full row
     decides; the shuffle carries the needed columns plus a 32-byte digest of
     the row instead of the row itself (see
-    :func:`conflictlake.functions.events.row_digest`).
+    :func:`conflictlake.functions.events.row_digest`). A history stored by
+    :func:`conflictlake.sinks.lake.land_once` has no repeats left: only the
+    needed columns are read, and nothing is shuffled.
     """
     rows = ged.filter(F.col("api_version") == version)
+    if ROW_DIGEST in rows.columns:
+        return rows.select(*columns) if columns is not None else rows.drop(ROW_DIGEST)
     cols = list(columns) if columns is not None else rows.columns
     if set(cols) >= set(rows.columns):
         return rows.select(*cols).distinct()

@@ -23,7 +23,7 @@ from conflictlake.operators.conform import project_events
 from conflictlake.operators.report import conflict_report
 from conflictlake.schema import EVENT_COLUMNS, LANDED_API_SCHEMA, RELEASE_RECORD_SCHEMA
 from conflictlake.session import checkpointed, work_dir
-from conflictlake.sinks.lake import land_partitions, publish_report
+from conflictlake.sinks.lake import land_once, land_partitions, publish_report
 from conflictlake.sources import api_pages as api
 from conflictlake.sources.release_fetch import FULL_YEAR_FILE
 from conflictlake.sources.release_files import (
@@ -89,6 +89,22 @@ def ingest_history(spark: SparkSession, tables: str, api_version: str = DEFAULT_
     return read_history_lake(spark, lake).filter(F.col("api_version") == api_version)
 
 
+def history_without_repeats(spark: SparkSession, tables: str, lake: str | None = None) -> DataFrame:
+    """Land the history with each row once; per release, rows delivered, stored and repeated.
+
+    Stored as the table ``ged_events`` of a tables folder, the history serves
+    every history job, which then reads only the columns that it needs.
+    """
+    events = read_table(spark, tables, "ged_events")
+    lake = lake or work_dir(spark, "events_once")
+    land_once(events, lake)
+    delivered = events.select("api_version", F.lit(1).alias("delivered"), F.lit(0).alias("stored"))
+    stored = spark.read.parquet(lake).select("api_version", F.lit(0).alias("delivered"), F.lit(1).alias("stored"))
+    return (delivered.unionByName(stored).groupBy("api_version")
+            .agg(F.sum("delivered").alias("delivered"), F.sum("stored").alias("stored"))
+            .withColumn("repeats", F.col("delivered") - F.col("stored")))
+
+
 def landed_pages(spark: SparkSession, lake: str, version: str, plan: DataFrame) -> DataFrame:
     """Pages of ``version`` already in the lake with exactly their expected record count."""
     try:
@@ -333,6 +349,11 @@ FETCH_ATTEMPT_SUMMARY_SQL = (
     "count(*) FILTER (WHERE ff < ls) AS retried_pages, "
     "count(*) FILTER (WHERE coalesce(s, 0) >= 2) AS refetched_pages FROM j GROUP BY 1")
 LAND_RELEASE_PARTITIONS_SQL = "SELECT release, count(*) AS rows FROM candidate_events GROUP BY 1"
+HISTORY_WITHOUT_REPEATS_SQL = (
+    "SELECT api_version, delivered, stored, delivered - stored AS repeats FROM "
+    "(SELECT api_version, count(*) AS delivered FROM ged_events GROUP BY 1) JOIN "
+    "(SELECT api_version AS v, count(*) AS stored FROM (SELECT DISTINCT * FROM ged_events) GROUP BY 1) "
+    "ON api_version IS NOT DISTINCT FROM v")
 HISTORY_VERSION_SCAN_SQL = (
     "SELECT id, api_version, page, " + ", ".join(EVENT_COLUMNS)
     + " FROM ged_events WHERE api_version IN ('22.1')")

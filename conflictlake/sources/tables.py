@@ -58,14 +58,21 @@ def filter_versions(df: DataFrame, versions: Sequence[str]) -> DataFrame:
     return df.filter(F.col("api_version").isin(*list(versions)))
 
 
-def _landings(spark: SparkSession, root: str) -> dict[str, int]:
-    """Pages of each api_version after its last complete landing, from the lake's own record."""
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet folder's rows, or None where nothing has been written yet."""
     try:
-        record = spark.read.parquet(f"{root.rstrip('/')}/_landings")
+        return spark.read.parquet(path)
     except AnalysisException as e:
         if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return {}
+            return None
         raise
+
+
+def _landings(spark: SparkSession, root: str) -> dict[str, int]:
+    """Pages of each api_version after its last complete landing, from the lake's own record."""
+    record = read_if_written(spark, f"{root.rstrip('/')}/_landings")
+    if record is None:
+        return {}
     last = record.groupBy("api_version").agg(F.max_by("pages", "landed_at").alias("pages"))
     return {r["api_version"]: r["pages"] for r in last.collect()}
 
