@@ -17,8 +17,11 @@ from conflictlake.session import shared_root
 
 #: Lines that may introduce a quotation.
 ATTRIBUTION = r"^\s*(On|Am|Le|El)\b.*:\s*$"
-#: Characters a single quoted line needs to name the message it comes from; a shorter one needs the next line too.
+#: Characters with which a quoted line names the message it comes from by itself. A shorter one needs the next
+#: line too; where it is all that is quoted, it counts if nothing surer is found.
 LINE_CHARS = 40
+#: Rank of a passage named by a short line alone.
+LONE_LINE = 3
 
 
 def quote_levels(text: Column) -> Column:
@@ -72,10 +75,13 @@ def _passages(rows: DataFrame) -> DataFrame:
     pairs = F.arrays_zip("line", F.slice("line", 2, F.greatest(F.size("line"), F.lit(1))).alias("next"))
     by_line = F.transform(pairs, lambda x: F.when(F.length(x["line"]) >= LINE_CHARS, F.xxhash64(F.lit(2), x["line"])).when(
         x["next"].isNotNull(), F.xxhash64(F.lit(2), x["line"], x["next"])))
+    short = F.filter("line", lambda x: (F.length(x) < LINE_CHARS) & ((F.col("level") == 0) | (F.size("line") == 1)))
     names = F.concat(F.array(F.struct(F.lit(0).alias("rank"), F.xxhash64(F.lit(0), "said", "quoted").alias("h")),
                              F.struct(F.lit(1).alias("rank"), F.xxhash64(F.lit(1), "said").alias("h"))),
                      F.transform(F.array_distinct(F.array_compact(by_line)),
-                                 lambda h: F.struct(F.lit(2).alias("rank"), h.alias("h"))))
+                                 lambda h: F.struct(F.lit(2).alias("rank"), h.alias("h"))),
+                     F.transform(F.array_distinct(short),
+                                 lambda x: F.struct(F.lit(LONE_LINE).alias("rank"), F.xxhash64(F.lit(3), x).alias("h"))))
     return said.select("id", "level", F.explode(names).alias("n")).select("id", "level", "n.h", "n.rank")
 
 
@@ -107,7 +113,7 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
 
     Ids grow with time. A message answers the one that its least deeply quoted
     known passage comes from; of several that say the same, the latest before
-    it. ``conversation_id`` is the id at the start of
+    it. A short line quoted alone counts last. ``conversation_id`` is the id at the start of
     that chain and ``turn`` the number of replies since, so ordering by
     conversation, turn and id puts every reply after what it answers. Messages
     that quote nothing known start a conversation. Rows without an id start
@@ -118,7 +124,7 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
     parsed = messages.select(F.col(id_col).alias("id"), quote_levels(text_of(text_col)).alias("lines"))
     # Of the sources that lines name, the one named by most of them.
     replies = (_latest_sources(_passages(parsed.filter("id is not null"))).groupBy("id", "level", "rank", "source").count()
-               .groupBy("id").agg(F.max(F.struct(-F.col("level"), -F.col("rank"), "count", "source")).alias("m"))
+               .groupBy("id").agg(F.max(F.struct(F.col("rank") < LONE_LINE, -F.col("level"), -F.col("rank"), "count", "source")).alias("m"))
                .select("id", F.col("m.source").alias("reply_to")).checkpoint())
 
     # Each round doubles the steps taken towards the start of the conversation; who has arrived takes no more part.

@@ -277,6 +277,15 @@ def test_repeated_messages_link_to_the_latest_before(spark):
     assert places(spark, messages) == {k: v for i in range(0, 600, 3) for k, v in ((i, (i, None, 0)), (i + 1, (i, i, 1)))}
 
 
+def test_a_short_line_quoted_alone_links(spark):
+    # Made-up mail: 3 quotes one short line of 1, 4 two lines of no stored message, 5 also a known passage further down.
+    messages = [(1, "Hello all\nShall we meet at five?\nThanks"), (2, "The room is booked until Friday evening.\nThanks"),
+                (3, "Yes.\n\n> Shall we  meet at five?"), (4, "No.\n\n> Did it rain?\n> Thanks"),
+                (5, "Fine.\n\n> Thanks\n> > Hello all\n> > Shall we meet at five?\n> > Thanks")]
+    rows = quotes.conversations(spark.createDataFrame(messages, "message_id long, text string")).collect()
+    assert {r["message_id"]: r["reply_to"] for r in rows} == {1: None, 2: None, 3: 1, 4: None, 5: 1}
+
+
 def test_only_lines_before_a_quote_are_dropped(spark):
     # Made-up mail.
     texts = ["On Linux, run:\nmake", "Le code suivant:\n\nx = 1\n> old", "Yes.\nOn Friday Ann wrote:\n\n> On Linux, run:", "El resultado es:"]
