@@ -38,6 +38,10 @@ def nearest_matches(left: DataFrame, right: DataFrame, max_days: int, max_km: fl
 
     Matches share the dyad and lie within both limits. The fewest days decide,
     then the shortest distance, then the smallest key of ``right``.
+
+    The joins are merge joins by hint: events parsed from compressed text, and
+    spots repeated for each cube, are many times larger than Spark estimates
+    from their files, and would be broadcast through the driver.
     """
     reach = min(2.0, 2 * math.sin(min(max_km / EARTH_RADIUS_KM, math.pi) / 2) + 1e-9)
     width, days = 2 * reach, 2 * max_days + 1
@@ -51,8 +55,8 @@ def nearest_matches(left: DataFrame, right: DataFrame, max_days: int, max_km: fl
     for name, at in _cube_axes().items():
         near = near.withColumn(name, F.explode(F.sequence(F.floor((at - reach) / width), F.floor((at + reach) / width))))
     apart = F.abs(F.col("day") - F.col("_day")).cast("bigint")
-    pairs = (near.join(events, _CELL).withColumns({"days": apart, "km": great_circle_km("lat", "lon", "_lat", "_lon")})
+    pairs = (near.hint("merge").join(events, _CELL).withColumns({"days": apart, "km": great_circle_km("lat", "lon", "_lat", "_lon")})
              .filter((F.col("days") <= max_days) & (F.col("km") <= max_km)))
     best = pairs.groupBy(*_SPOT).agg(F.min(F.struct("days", "km", "match")).alias("best"))
-    return (left.join(best, _SPOT).groupBy("key").agg(F.min("best").alias("best"))
+    return (left.hint("merge").join(best, _SPOT).groupBy("key").agg(F.min("best").alias("best"))
             .select("key", "best.match", "best.days", "best.km"))

@@ -51,6 +51,18 @@ def test_page_plan_uses_ceiling_division(spark, total, pages):
     assert sum(r["expected"] for r in plan) == total
 
 
+def test_records_of_few_fields_equal_whole_ones(spark):
+    whole = _body(7, [_record(1), _record(2, id="2", latitude=None), _record(3)])
+    extra = [("24.1", 9, 3, 1, T0, 200, "u", whole[:-9]), ("24.1", 9, 3, 2, T0, 200, "u", whole),
+             ("24.1", 10, 3, 1, T0, 200, "u", whole[:-40])]
+    pages = _pages(spark, 7, 3, extra=extra)
+    few = api.json_records(pages, ["id", "latitude"])
+    assert few.columns == ["id", "latitude", "api_version", "page"]
+    key = F.struct("page", "id")
+    assert few.orderBy(key).collect() == api.json_records(pages).select(few.columns).orderBy(key).collect()
+    assert few.filter("page >= 9").count() == 3
+
+
 def test_failed_cut_off_and_repeated_attempts(spark):
     size = 3
     full = _body(7, [_record(1), _record(2, year="2022", deaths_a="4"), _record(3)])

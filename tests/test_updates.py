@@ -45,6 +45,14 @@ def test_nearest_matches_equal_all_pairs(spark, max_days, max_km):
         assert got[key][1] == days and math.isclose(got[key][2], km, abs_tol=1e-6)
 
 
+def test_nearest_matches_broadcast_no_events(spark, scratch, capsys):
+    spark.createDataFrame([(1, 1, 3, 10.0, 20.0)], "key long, dyad long, day int, lat double, lon double").write.parquet(f"{scratch}/events")
+    events = spark.read.parquet(f"{scratch}/events")  # small files, as those of compressed text are
+    matching.nearest_matches(events, events, 7, 50.0).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 STATE = "id long, release string, year long, type_of_violence long, conflict_name string, country string, region string, " \
         "date_start string, date_end string, deaths_a long, deaths_b long, deaths_civilians long, deaths_unknown long"
 
